@@ -1,14 +1,17 @@
-"""The only two Python functions on the data path, both Arrow-batched.
-
-Spark has no Unicode NFKC normalisation and no HTML5 entity decoder.  Both are applied through
-vectorised pandas UDFs, and callers pass null for rows that cannot change (pure ASCII text for
-NFKC, text without ``&`` for entities) so that only those rows pay for the Python round trip.
+"""Unicode NFKC and HTML entity decoding, the two functions Spark SQL lacks.
+
+* NFKC runs on the JVM through ICU4J (bundled with Spark 4 for collations), called with
+  ``java_method``; ASCII text is already in NFKC form, so only rows with other characters make
+  the call.  ICU follows a newer Unicode version than some Python builds; only characters assigned
+  in between can differ.
+* HTML5 entity decoding (named references, numeric references and the legacy names accepted
+  without ';') goes through an Arrow-batched pandas UDF over ``html.unescape``; callers pass null
+  for text without '&' so those rows cost nothing in Python.
 """
 
 from __future__ import annotations
 
 import html
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
@@ -16,10 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-
-@pandas_udf(StringType())
-def _nfkc(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: unicodedata.normalize("NFKC", t) if isinstance(t, str) else None)
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
 @pandas_udf(StringType())
@@ -28,9 +28,9 @@ def _unescape(texts: pd.Series) -> pd.Series:
 
 
 def nfkc(col: Column) -> Column:
-    """Unicode NFKC; ASCII text is already in NFKC form and never leaves the JVM."""
-    needs = F.when(col.rlike(r"[^\x00-\x7F]"), col)
-    return F.coalesce(_nfkc(needs), col)
+    """Unicode NFKC (compatibility composition) of a string column; null stays null."""
+    composed = F.java_method(F.lit(_ICU_NORMALIZER), F.lit("compose"), col, F.lit(True))
+    return F.when(col.rlike(r"[^\x00-\x7F]"), composed).otherwise(col)
 
 
 def unescape_entities(col: Column) -> Column:

@@ -116,7 +116,7 @@ def _preview_and_body(mb: Mailbox, stripped_preview: bool) -> DataFrame:
 def broker_from_forward(spark, base_dir):
     mb = _mailbox(spark, base_dir)
     t = _preview_and_body(mb, stripped_preview=True)
-    return t.select("id", "source", K.forward_bucket(F.col("text"), mb.rules).alias("bucket"))
+    return K.with_forward_bucket(t, "text", "bucket", mb.rules).select("id", "source", "bucket")
 
 
 def canonical_agency(spark, base_dir):

@@ -53,13 +53,17 @@ def header_text() -> Column:
 
 
 def with_brand(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """brand_to (recipients), brand_hdr (headers), brand_name and brand_source."""
-    df = df.withColumn("brand_to", match_brand(F.lower(recipient_text()), rules))
-    df = df.withColumn("brand_hdr", F.when(F.col("brand_to").isNull(),
-                                           match_brand(header_text(), rules)))
+    """brand_to (recipients), brand_hdr (headers), brand_name and brand_source.
+
+    The searched texts are projected once, so each needle rule reads a column instead of
+    rebuilding the text."""
+    df = df.withColumn("_rcpt_text", F.lower(recipient_text()))
+    df = df.withColumn("brand_to", match_brand(F.col("_rcpt_text"), rules))
+    df = df.withColumn("_hdr_text", F.when(F.col("brand_to").isNull(), header_text()))
+    df = df.withColumn("brand_hdr", match_brand(F.col("_hdr_text"), rules))
     return df.withColumns({
         "brand_name": F.coalesce(F.col("brand_to"), F.col("brand_hdr"), F.lit(UNMAPPED)),
         "brand_source": F.when(F.col("brand_to").isNotNull(), F.lit(RECIPIENT_SOURCE))
         .when(F.col("brand_hdr").isNotNull(), F.lit(HEADER_SOURCE))
         .otherwise(F.lit(UNMAPPED)),
-    })
+    }).drop("_rcpt_text", "_hdr_text")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import patterns as P
@@ -45,13 +45,33 @@ def forwarded_email(text: Column) -> Column:
 
 
 def forward_bucket(text: Column, rules: RuleSet) -> Column:
-    """Broker of forwarded text: the forwarded sender's domain, else keywords anywhere; null for ''."""
+    """Broker of forwarded text: the forwarded sender's domain, else keywords anywhere; null for ''.
+
+    Column form for small inputs; ``with_forward_bucket`` evaluates the extraction only once."""
     email = forwarded_email(text)
     by_domain = domain_bucket(F.substring_index(email, "@", -1), rules)
     by_keyword = keyword_bucket(F.lower(text), rules)
     return F.when(F.coalesce(text, F.lit("")) != F.lit(""), F.coalesce(by_domain, by_keyword))
 
 
+def with_forward_bucket(df: DataFrame, text_col: str, out: str, rules: RuleSet,
+                        when: Column | None = None) -> DataFrame:
+    """``forward_bucket`` as a projection: the forwarded address and the lower-cased text are
+    computed once per row and shared by every rule, instead of once per rule branch."""
+    text = F.col(text_col)
+    applies = F.coalesce(text, F.lit("")) != F.lit("")
+    if when is not None:
+        applies = applies & when
+    df = df.withColumns({
+        f"_{out}_dom": F.when(applies, F.substring_index(forwarded_email(text), "@", -1)),
+        f"_{out}_low": F.when(applies, F.lower(text)),
+    })
+    by_domain = domain_bucket(F.col(f"_{out}_dom"), rules)
+    by_keyword = keyword_bucket(F.col(f"_{out}_low"), rules)
+    return df.withColumn(out, F.when(applies, F.coalesce(by_domain, by_keyword))) \
+        .drop(f"_{out}_dom", f"_{out}_low")
+
+
 def others_label(address: Column) -> Column:
     """Readable sender-domain label X of 'Others | X'."""
     domain = F.substring_index(F.lower(F.coalesce(strip_ws(address), F.lit(""))), "@", -1)

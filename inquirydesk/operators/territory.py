@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import patterns as P
@@ -39,3 +39,22 @@ def text_territory(text: Column, with_anywhere: bool) -> Column:
     if with_anywhere:
         raw = F.coalesce(raw, anywhere_capture(F.coalesce(text, F.lit(""))))
     return F.when(raw.isNotNull(), clean_territory(raw))
+
+
+def raw_text_territory(text: Column, with_anywhere: bool) -> Column:
+    """The uncleaned capture of ``text_territory`` (null when no pattern matches)."""
+    t = F.coalesce(text, F.lit(""))
+    raw = F.coalesce(label_capture(t), near_keyword_capture(t))
+    return F.coalesce(raw, anywhere_capture(t)) if with_anywhere else raw
+
+
+def with_text_territory(df: DataFrame, text_col: str, out: str, with_anywhere: bool,
+                        when: Column | None = None) -> DataFrame:
+    """``text_territory`` as two projections: the raw capture is computed once into a column
+    and only then cleaned (the cleaning reads it several times)."""
+    raw = raw_text_territory(F.col(text_col), with_anywhere)
+    if when is not None:
+        raw = F.when(when, raw)
+    df = df.withColumn(f"_{out}_raw", raw)
+    cleaned = F.when(F.col(f"_{out}_raw").isNotNull(), clean_territory(F.col(f"_{out}_raw")))
+    return df.withColumn(out, cleaned).drop(f"_{out}_raw")

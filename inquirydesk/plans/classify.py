@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from ..functions.text import html_to_text, normalize_text, territory_key
 from ..operators.brand import with_brand
-from ..operators.broker import broker_label, forward_bucket, keyword_bucket, sender_bucket
+from ..operators.broker import (broker_label, domain_bucket, keyword_bucket, sender_domain,
+                                with_forward_bucket)
 from ..operators.envelope import envelope_columns, recipient_strings, time_columns, with_flags
 from ..operators.roster import (body_candidates, email_index, explode_candidates, first_per_email,
                                 name_index, resolve, with_sender)
-from ..operators.territory import subject_territory, text_territory
+from ..operators.territory import subject_territory, with_text_territory
 from ..rules import OTHERS
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import Mailbox
@@ -57,17 +58,18 @@ def cheap_tiers(mb: Mailbox, msgs: DataFrame, switches: Switches = Switches()) -
         else F.lit(False),
     })
     df = df.withColumn("b_subject", keyword_bucket(F.col("subject_norm"), rules))
-    df = df.withColumn("b_preview", F.when(F.col("b_subject").isNull(),
-                                           forward_bucket(F.col("preview"), rules)))
-    df = df.withColumn("b_sender", sender_bucket(F.col("from_email"), rules))
+    df = with_forward_bucket(df, "preview", "b_preview", rules, when=F.col("b_subject").isNull())
+    df = df.withColumn("_sender_domain", sender_domain(F.col("from_email")))
+    df = df.withColumn("b_sender", F.coalesce(domain_bucket(F.col("_sender_domain"), rules),
+                                              F.lit(OTHERS))).drop("_sender_domain")
     df = df.withColumns({
         "bucket0": F.coalesce(F.col("b_subject"), F.col("b_preview"), F.col("b_sender")),
         "tier0": F.when(F.col("b_subject").isNotNull(), F.lit("subject"))
         .when(F.col("b_preview").isNotNull(), F.lit("preview"))
         .when(F.col("b_sender") != F.lit(OTHERS), F.lit("sender")),
         "terr_subject": subject_territory(F.col("subject_norm")),
-        "terr_preview": text_territory(F.col("preview"), with_anywhere=False),
     })
+    df = with_text_territory(df, "preview", "terr_preview", with_anywhere=False)
     df = df.withColumn("terr_sp", F.when(F.col("terr_subject") != F.lit(""), F.col("terr_subject"))
                        .otherwise(F.col("terr_preview")))
     return df.withColumn("attempted", (F.col("bucket0") == F.lit(OTHERS))
@@ -89,12 +91,14 @@ def body_features(mb: Mailbox, cheap: DataFrame) -> DataFrame:
         "has_roster")
     bodies = one_body_per_id(mb.bodies, need.select("id"))
     feat = bodies.join(need, "id").withColumn("body_text", html_to_text(F.col("content")))
+    feat = with_forward_bucket(feat, "body_text", "b_body", mb.rules, when=F.col("need_broker"))
+    feat = with_text_territory(feat, "body_text", "terr_body", with_anywhere=True,
+                               when=F.col("need_terr") & (F.col("body_text") != F.lit("")))
     return feat.select(
         "id",
         F.lit(True).alias("has_body"),
-        F.when(F.col("need_broker"), forward_bucket(F.col("body_text"), mb.rules)).alias("b_body"),
-        F.when(F.col("need_terr") & (F.col("body_text") != F.lit("")),
-               text_territory(F.col("body_text"), with_anywhere=True)).alias("terr_body"),
+        "b_body",
+        "terr_body",
         F.when(F.col("need_broker") & F.col("has_roster"),
                body_candidates(F.col("body_text"))).alias("body_cands"))
 
