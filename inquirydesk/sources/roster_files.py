@@ -30,7 +30,7 @@ def _cells(line):
 
 def read_roster_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """brand, line_no, broker_name, agency, email exactly as written; empty cells are null."""
-    files = spark.read.option("wholetext", "true").text(folder)
+    files = spark.read.text(folder, wholetext=True)
     lines = files.select("brand", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("i", "line"))
     lines = lines.select("brand", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
     header = lines.where(F.col("line_no") == HEADER_LINE).select(
