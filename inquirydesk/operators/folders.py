@@ -17,6 +17,8 @@ from ..functions.text import strip_ws
 from ..session import ensure_checkpoint_dir
 
 MAX_DEPTH = 256
+# Largest folder tree joined by broadcast; a folder row is a few hundred bytes.
+MAX_BROADCAST_FOLDERS = 1_000_000
 
 
 def _best_listing(df: DataFrame) -> DataFrame:
@@ -68,7 +70,17 @@ def folder_tree(folders: DataFrame) -> DataFrame:
         "folder_id", "folder_name", "depth", "folder_path", "pos", "sort_path").checkpoint(eager=True)
 
 
+def sized_for_broadcast(tree: DataFrame) -> DataFrame:
+    """The tree marked for broadcast when its (checked) row count is small enough.
+
+    A checkpointed tree carries no size statistics, so without this the planner may broadcast
+    the message side instead; above the bound the join falls back to a shuffle join."""
+    if tree.count() <= MAX_BROADCAST_FOLDERS:
+        return F.broadcast(tree)
+    return tree
+
+
 def attach_folder(messages: DataFrame, tree: DataFrame) -> DataFrame:
     """Inner match of messages to reachable folders: folder_name, folder_pos, folder_path."""
     t = tree.select("folder_id", "folder_name", F.col("pos").alias("folder_pos"), "folder_path")
-    return messages.join(t, "folder_id", "inner")
+    return messages.join(sized_for_broadcast(t), "folder_id", "inner")
