@@ -587,6 +587,15 @@ def approx_territory_heavy_hitters(spark, base_dir):
     return I.territory_heavy_hitters(_all_weeks(spark, base_dir).facts, 0.005)
 
 
+def learned_broker_for_others(spark, base_dir):
+    """Bucket predicted by a model trained on rule-decided rows, for rows the rules left Others."""
+    from .operators import learned
+
+    run = _all_weeks(spark, base_dir)
+    model = learned.train(run.classified)
+    return learned.predict_others(model, run.classified)
+
+
 def conversation_threads(spark, base_dir):
     mb = _mailbox(spark, base_dir)
     return I.conversation_threads(_flagged(mb))
