@@ -10,11 +10,12 @@ reliable checkpoint folder, so the plan of level k does not contain levels 0..k-
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
 from ..session import ensure_checkpoint_dir
+from .ranking import row_numbers
 
 MAX_DEPTH = 256
 # Largest folder tree joined by broadcast; a folder row is a few hundred bytes.
@@ -58,16 +59,15 @@ def folder_tree(folders: DataFrame) -> DataFrame:
         if nxt.isEmpty():
             break
         levels.append(nxt)
-        placed = placed.unionByName(nxt).checkpoint(eager=True)
+        placed = placed.unionByName(nxt)
         frontier = nxt
     tree = levels[0]
     for lvl in levels[1:]:
         tree = tree.unionByName(lvl)
-    # pos: the tree is a dimension table (one row per folder), so a single ordered window is
-    # bounded by the folder count, not by mail volume.
-    pos = F.row_number().over(Window.orderBy("sort_path")).cast("bigint")
-    return tree.withColumn("pos", pos).select(
-        "folder_id", "folder_name", "depth", "folder_path", "pos", "sort_path").checkpoint(eager=True)
+    # pos: pre-order position, numbered without sending the whole tree through one task.
+    ranked = row_numbers(tree, [], [F.col("sort_path").asc()], "pos")
+    return ranked.select("folder_id", "folder_name", "depth", "folder_path", "pos",
+                         "sort_path").checkpoint(eager=True)
 
 
 def sized_for_broadcast(tree: DataFrame) -> DataFrame:
