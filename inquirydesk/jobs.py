@@ -596,6 +596,18 @@ def learned_broker_for_others(spark, base_dir):
     return learned.predict_others(model, run.classified)
 
 
+def learned_territory_extractor(spark, base_dir):
+    """Territory extracted by a span scorer trained on rule-decided messages, for messages
+    where the place patterns find none."""
+    from .operators import territory_model
+
+    run = _all_weeks(spark, base_dir)
+    # The texts feed training, evaluation and extraction: cut the lineage once (reliable storage).
+    texts = territory_model.message_texts(run.classified, run.mb.bodies).checkpoint(eager=True)
+    model = territory_model.train(texts)
+    return territory_model.extract_missing(model, texts)
+
+
 def conversation_threads(spark, base_dir):
     mb = _mailbox(spark, base_dir)
     return I.conversation_threads(_flagged(mb))
