@@ -1,9 +1,13 @@
 """Roster conflicts (an email or name key pointing to two canonical agencies within a brand)
 against a brute-force Python computation over hand-built roster rows."""
 
+import os
 import re
 import unicodedata
 
+import pyarrow.parquet as pq
+
+from inquirydesk import jobs
 from inquirydesk.operators import roster as RO
 from inquirydesk.schemas import INPUT_DDL
 
@@ -80,3 +84,35 @@ def test_conflicts_match_brute_force(spark):
     expected = _brute(ROWS)
     assert expected, "the rows are built to contain conflicts"
     assert got == expected
+
+
+def _export_norm(text):
+    t = unicodedata.normalize("NFKC", text or "").lower()
+    t = re.sub("[\u00a0\u2000-\u200b\u2060]", " ", t)
+    return " ".join(t.split())
+
+
+def test_canonical_agency_matches_python_on_export(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+
+    def read(table):
+        return pq.read_table(os.path.join(base, f"{table}.parquet")).to_pylist()
+
+    aliases = {_export_norm(r["alias"]): r["bucket"] for r in read("agency_aliases")}
+    keywords = sorted(read("agency_keywords"), key=lambda r: r["priority"])
+    buckets = {_export_norm(r["bucket"]): r["bucket"] for r in read("buckets")}
+
+    def bucket(agency):
+        a = _export_norm((agency or "").strip())
+        if not a:
+            return None
+        if a in aliases:
+            return aliases[a]
+        for k in keywords:
+            if all(term in a for term in k["terms"]):
+                return k["bucket"]
+        return buckets.get(a)
+
+    expected = sorted(((r["brand"], r["row_no"], bucket(r["agency"])) for r in read("roster")), key=repr)
+    got = sorted((tuple(r) for r in jobs.canonical_agency(spark, base).collect()), key=repr)
+    assert got == expected
