@@ -11,9 +11,11 @@ that is run again gives the same windows.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,7 +29,11 @@ END_OF_TEXT = 2
 #: Tokens gathered before packing, and tokens in a step group.
 GATHERED = 1 << 20
 STEP_TOKENS = 1 << 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+WORD_END = "</w>"
+STOPS = ".,;:!?"
+#: Separators that are no white space to the tokenizer, and letters whose lower case depends on the rules.
+UNLIKE = re.compile("[\x1c-\x1f\u0130\u03a3]|<\\|")
 
 SCHEMA = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()),
@@ -36,29 +42,71 @@ SCHEMA = pa.schema([
 
 
 class WordTokenizer:
-    """Token ids of texts, remembering words; for tokenizers that drop white space and never join across it."""
+    """Token ids of texts, remembering words.
+
+    For tokenizers that lower-case, drop white space, split letters from other characters, and mark
+    the last token of each such piece with ``WORD_END``.  New words are encoded many at a time and
+    told apart by those marks.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn_singly(self, words: list[str]) -> None:
+        self.known.update(zip(words, (ids.tobytes() for ids in self._encoded(words))))
+
+    def _learn_stems(self, stems: list[str]) -> None:
+        """Remember words of letters only: together, or one by one if they don't come apart as expected."""
+        for i in range(0, len(stems), 5000):
+            part = stems[i : i + 5000]
+            ids = self._encoded([" ".join(part)])[0]
+            cuts = np.flatnonzero(self.ends[ids]) + 1
+            if len(cuts) != len(part):
+                self._learn_singly(part)
+                continue
+            whole, at = ids.tobytes(), 0
+            for word, cut in zip(part, (4 * cuts).tolist()):
+                self.known[word] = whole[at:cut]
+                at = cut
+
+    def _learn(self, words: set[str]) -> None:
+        stems = {word: word.rstrip(STOPS) for word in words}
+        plain = {stem for stem in stems.values() if stem.isalpha()}
+        self._learn_stems([stem for stem in plain if stem not in self.known])
+        stops = {word[len(stem) :] for word, stem in stems.items() if stem in plain} - {""}
+        self._learn_singly([w for w, stem in stems.items() if stem not in plain] + [stop for stop in stops if stop not in self.known])
+        for word, stem in stems.items():
+            if stem in plain and word != stem:
+                self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        # str.split() also splits at four control characters that the tokenizer keeps.
-        split = [None if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list(set(chain.from_iterable(w for w in split if w is not None)) - self.known.keys())
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for text, words in zip(texts, split):
-            if words is None:
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-            else:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+            self.known.clear()
+        # Not so where str.split() and str.lower() go by other rules than the tokenizer.
+        split = [None if UNLIKE.search(t) else t.lower().split() for t in texts]
+        find = self.known.get
+        found = [None if words is None else list(map(find, words)) for words in split]
+        lacking = [i for i, ids in enumerate(found) if ids is not None and None in ids]
+        if lacking:
+            self._learn({word for i in lacking for word, ids in zip(split[i], found[i]) if ids is None})
+            for i in lacking:
+                found[i] = list(map(find, split[i]))
+        for text, ids in zip(texts, found):
+            yield self._encoded([text])[0] if ids is None else np.frombuffer(b"".join(ids), "<u4")
+
+
+@lru_cache(1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One for each Python worker, which keeps the words it knows from task to task."""
+    return WordTokenizer(path)
 
 
 class Packer:
@@ -125,7 +173,7 @@ def pack(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     packed as often as they occur.  ``ids_crc32`` is over the ids as little-endian 32-bit numbers.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = WordTokenizer(tokenizer_path), Packer()
+        encode, packer = _tokenizer(tokenizer_path), Packer()
         base = TaskContext.get().partitionId() << 36
         held: dict[int, tuple[int | None, np.ndarray]] = {}
         windows: dict[int, int] = {}
