@@ -127,8 +127,10 @@ class Packer:
         return piece
 
     def _window(self, size: int, first: int) -> list[tuple[int, int, int]]:
-        window, free = [self._take(first)], size
-        free -= window[0][0]
+        length, number, start = self._take(max(first, 0))
+        window = [(min(length, size), number, start)]  # all may be longer than the window
+        self.add(number, start + size, max(length - size, 0))
+        free = size - window[0][0]
         while free:
             if at := bisect_right(self.pool, (free, 1 << 62, 0)):
                 window.append(self._take(at - 1))  # the longest that fits
