@@ -31,6 +31,8 @@ ANCHOR = 24
 SORTED, STEP = 128, 4
 #: Anchors with more segments than this are split.
 CROWDED = 5000
+#: Their number is bounded by the segments over CROWDED; up to so many (8 MB) they are broadcast.
+BROADCAST_ROWS = 1_000_000
 #: Bytes of segments searched together.
 TOGETHER = 1 << 21
 _PLACE = np.uint64((1 << 28) - 1)
@@ -75,14 +77,19 @@ def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The segments of all wanted anchors; a task gives the bytes of equal segments only once."""
+    seen: set[bytes] = set()
     for batch in batches:
         rows: list[tuple] = []
         for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["anchors"]):
             text = text.encode()
             anchors, starts, ends = _segments(text)
             for i in np.flatnonzero(np.isin(anchors.view(np.int64), wanted)).tolist():
-                rows.append((doc_id, starts[i], anchors[i].view(np.int64), text[starts[i] : ends[i]]))
-        yield pd.DataFrame(rows, columns=["doc_id", "start", "anchor", "segment"])
+                segment = text[starts[i] : ends[i]]
+                digest = hashlib.blake2b(segment, digest_size=16).digest()
+                rows.append((doc_id, starts[i], len(segment), anchors[i].view(np.int64), int.from_bytes(digest[:8], "little", signed=True), None if digest in seen else segment))
+                seen.add(digest)
+        yield pd.DataFrame(rows, columns=["doc_id", "start", "size", "anchor", "segment_id", "segment"])
 
 
 def repeated_starts(segments: list[bytes]) -> list[np.ndarray]:
@@ -133,7 +140,7 @@ def _runs(starts: np.ndarray) -> list[list[int]]:
 
 
 def _searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows come in order of their anchor; whole anchors are searched together."""
+    """Rows come in order of anchor and segment; whole anchors are searched together, equal segments once."""
     def result(rows: list[tuple]) -> pd.DataFrame:
         runs = map(_runs, repeated_starts([segment for *_, segment in rows]))
         return pd.DataFrame([(a, i, r) for (a, i, _), r in zip(rows, runs) if r], columns=["anchor", "segment_id", "runs"])
@@ -144,8 +151,9 @@ def _searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if size > TOGETHER and row[0] != held[-1][0]:
                 yield result(held)
                 held, size = [], 0
-            held.append(row)
-            size += len(row[2])
+            if not held or held[-1][:2] != row[:2]:
+                held.append(row)
+                size += len(row[2])
     if held:
         yield result(held)
 
@@ -175,22 +183,25 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    anchors = texts.where(F.octet_length("text") >= LENGTH).mapInPandas(_anchors, "doc_id long, anchor long").groupBy("doc_id", "anchor").count()
+    anchors = texts.where(F.octet_length("text") >= LENGTH).mapInPandas(_anchors, "doc_id long, anchor long")
+    anchors = anchors.groupBy("doc_id", "anchor").count().where("count > 0")  # needed by both uses, which then share one shuffle
     twice = anchors.groupBy("anchor").agg(F.sum("count").alias("n")).where("n > 1").select("anchor")
     wanted = anchors.join(twice, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     folder = new_run_dir(spark, "segments")
-    found = texts.join(wanted, "doc_id").mapInPandas(_cut, "doc_id long, start long, anchor long, segment binary")
-    found.withColumn("segment_id", F.xxhash64("segment")).write.parquet(folder)
+    found = texts.join(wanted, "doc_id").mapInPandas(_cut, "doc_id long, start long, size long, anchor long, segment_id long, segment binary")
+    found.write.parquet(folder, compression="zstd")  # neighbouring segments overlap
     found = spark.read.parquet(folder)
 
     # Equal segments repeat each other from end to end.
-    segments = found.groupBy("anchor", "segment_id", "segment").agg(F.count("*").alias("n"))
-    crowds = found.select("anchor", "segment_id").distinct().groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    rest = segments.join(crowds, "anchor")
-    whole = found.groupBy("anchor", "segment_id").agg(F.count("*").alias("n"), F.max(F.octet_length("segment")).cast("long").alias("size")).where("n > 1")
-    whole = whole.select("anchor", "segment_id", F.array(F.array(F.lit(0).cast("long"), "size")).alias("runs"))
-    searched = rest.where(F.col("kinds") <= CROWDED).repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_searched, "anchor long, segment_id long, runs array<array<long>>")
-    strings = rest.where(F.col("kinds") > CROWDED).select(
+    kinds = found.groupBy("anchor", "segment_id").agg(F.count("*").alias("n"), F.max("size").alias("size"))
+    whole = kinds.where("n > 1").select("anchor", "segment_id", F.array(F.array(F.lit(0).cast("long"), "size")).alias("runs"))
+    crowds = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where(F.col("kinds") > CROWDED).select("anchor").checkpoint()
+    if crowds.count() <= BROADCAST_ROWS:
+        crowds = F.broadcast(crowds)
+    segments = found.where("segment is not null").select("anchor", "segment_id", "segment")
+    searched = segments.join(crowds, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "segment_id")
+    searched = searched.mapInPandas(_searched, "anchor long, segment_id long, runs array<array<long>>")
+    strings = segments.join(crowds, "anchor").dropDuplicates(["anchor", "segment_id"]).select(
         "anchor", "segment_id", F.posexplode(F.transform(F.sequence(F.lit(1), F.octet_length("segment") - LENGTH + 1), lambda i: F.sha1(F.substring(F.col("segment"), i, F.lit(LENGTH))))).alias("at", "string")
     )
     again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
