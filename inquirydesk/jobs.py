@@ -137,7 +137,8 @@ def label_others(spark, base_dir):
 def attach_body(spark, base_dir):
     mb = _mailbox(spark, base_dir)
     cheap = cheap_tiers(mb, _messages(mb)).select("id", "attempted")
-    bodies = one_body_per_id(mb.bodies).select("id", html_to_text(F.col("content")).alias("body_text"))
+    wanted = mb.bodies.join(cheap.where("attempted").select("id"), "id", "left_semi")
+    bodies = one_body_per_id(wanted).select("id", html_to_text(F.col("content")).alias("body_text"))
     j = cheap.join(bodies.withColumn("has_body", F.lit(True)), "id", "left")
     fetched = F.col("attempted") & F.col("has_body").isNotNull()
     return j.select("id", "attempted", fetched.alias("fetched"),

@@ -17,23 +17,21 @@ from ..functions.text import strip_ws
 from ..session import ensure_checkpoint_dir
 from .ranking import row_numbers
 
-MAX_DEPTH = 256
 # Largest folder tree joined by broadcast; a folder row is a few hundred bytes.
 MAX_BROADCAST_FOLDERS = 1_000_000
 
 
 def _best_listing(df: DataFrame) -> DataFrame:
-    """One row per folder id: smallest (path of (sibling_no, id)) listing."""
+    """One row per folder id: smallest folder_path, then the ids along it."""
     best = df.groupBy("folder_id").agg(
-        F.min(F.struct("sort_path", "folder_path", "folder_name", "depth")).alias("b"))
+        F.min(F.struct("folder_path", "sort_path", "folder_name", "depth")).alias("b"))
     return best.select("folder_id", "b.folder_name", "b.depth", "b.folder_path", "b.sort_path")
 
 
 def folder_tree(folders: DataFrame) -> DataFrame:
     """folder_id, folder_name, depth, folder_path (sibling numbers from the root), pos.
 
-    ``pos`` is the 1-based position in pre-order, i.e. ordered by the path of
-    ``(sibling_no, id)`` pairs, which orders siblings by sibling_no then id.
+    ``pos`` is the 1-based position when all folders are sorted by folder_path, then id.
     """
     ensure_checkpoint_dir(folders.sparkSession)
     valid = folders.where(F.coalesce(strip_ws(F.col("id")), F.lit("")) != F.lit(""))
@@ -46,7 +44,7 @@ def folder_tree(folders: DataFrame) -> DataFrame:
     levels = [placed]
     children = valid.where(F.col("parent_id").isNotNull()).select(
         "id", "displayName", "parent_id", "sibling_no")
-    for _ in range(MAX_DEPTH):
+    while True:  # the anti-join below places each folder once, so a level must come out empty
         step = frontier.alias("p").join(children.alias("c"), F.col("c.parent_id") == F.col("p.folder_id"))
         step = step.select(
             F.col("c.id").alias("folder_id"), F.col("c.displayName").alias("folder_name"),
@@ -65,7 +63,7 @@ def folder_tree(folders: DataFrame) -> DataFrame:
     for lvl in levels[1:]:
         tree = tree.unionByName(lvl)
     # pos: pre-order position, numbered without sending the whole tree through one task.
-    ranked = row_numbers(tree, [], [F.col("sort_path").asc()], "pos")
+    ranked = row_numbers(tree, [], [F.col("folder_path").asc(), F.col("folder_id").asc()], "pos")
     return ranked.select("folder_id", "folder_name", "depth", "folder_path", "pos",
                          "sort_path").checkpoint(eager=True)
 

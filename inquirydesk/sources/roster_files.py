@@ -16,16 +16,13 @@ HEADER_LINE = 3
 NAME_COLUMN = "Broker's Name"
 AGENCY_COLUMN = "Agency"
 EMAIL_COLUMN = "Email"
-MAX_COLUMNS = 32
-
-_CELLS = ", ".join(f"c{i} STRING" for i in range(MAX_COLUMNS))
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
 
 
-def _cells(line):
-    parsed = F.from_csv(line, _CELLS, _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_COLUMNS)])
+def _cells(line, width: int):
+    parsed = F.from_csv(line, ", ".join(f"c{i} STRING" for i in range(width)), _CSV_OPTIONS)
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
 def read_roster_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,15 +30,18 @@ def read_roster_sheets(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(folder, wholetext=True)
     lines = files.select("brand", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("i", "line"))
     lines = lines.select("brand", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
-    header = lines.where(F.col("line_no") == HEADER_LINE).select(
-        "brand", F.transform(_cells(F.col("line")), lambda c: F.trim(c)).alias("names"))
+    header = lines.where(F.col("line_no") == HEADER_LINE)
+    # Every header is read in full: one row per brand, and no header has more cells than commas + 1.
+    width = (header.agg(F.max(F.size(F.split("line", ",")))).head()[0] or 1)
+    header = header.select(
+        "brand", F.transform(_cells(F.col("line"), width), lambda c: F.trim(c)).alias("names"))
     header = header.select(
         "brand",
         F.array_position("names", NAME_COLUMN).alias("name_at"),
         F.array_position("names", AGENCY_COLUMN).alias("agency_at"),
         F.array_position("names", EMAIL_COLUMN).alias("email_at"))
     data = lines.where((F.col("line_no") > HEADER_LINE) & (F.col("line") != F.lit("")))
-    rows = data.join(header.where(F.col("agency_at") > 0), "brand").withColumn("cells", _cells(F.col("line")))
+    rows = data.join(header.where(F.col("agency_at") > 0), "brand").withColumn("cells", _cells(F.col("line"), width))
 
     def pick(pos_col):
         return F.when(F.col(pos_col) > 0, F.element_at("cells", F.col(pos_col).cast("int")))
