@@ -35,8 +35,10 @@ AROUND_NAMES = frozenset(
 LABELS = frozenset(("article", "main"))
 #: Pages whose labels are counted at most.
 LABELLED_PAGES = 2000
+#: Adverts and the like within a labelled text are left out later and don't end it.
+NESTED = {"word nested": 0.0, "tag nested": 0.0}
 #: Weights of kinds that no labelled page shows.
-UNSEEN = {"word text": 1.0, "word around": -2.0, "tag": -0.5}
+UNSEEN = {"word text": 1.0, "word around": -2.0, "tag": -0.5} | NESTED
 
 
 def parts(html: str) -> Iterator[tuple[str, str, bool, bool]]:
@@ -49,7 +51,7 @@ def parts(html: str) -> Iterator[tuple[str, str, bool, bool]]:
     for m in TOKEN.finditer(html):
         closing, name, rest, text = m.group(2, 3, 4, 5)
         if text is not None:
-            yield "word around" if around else "word text", text, breaks, labelled > 0
+            yield "word text" if not around else "word nested" if labelled else "word around", text, breaks, labelled > 0
             breaks = False
             continue
         if name is None:
@@ -57,7 +59,7 @@ def parts(html: str) -> Iterator[tuple[str, str, bool, bool]]:
         name = name.lower()
         breaks = breaks or name not in INLINE
         if name not in CONTAINERS:
-            yield f"tag {name}", "", breaks, labelled > 0
+            yield "tag nested" if around and labelled else f"tag {name}", "", breaks, labelled > 0
             continue
         if closing:
             at = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
@@ -66,12 +68,12 @@ def parts(html: str) -> Iterator[tuple[str, str, bool, bool]]:
                     around -= was_around
                     labelled -= gone in LABELS
                 del open_[at:]
-            yield f"tag {name}", "", True, labelled > 0
+            yield "tag nested" if labelled and (around or name in AROUND) else f"tag {name}", "", True, labelled > 0
             continue
         words = {w for n in NAMES.findall(rest) for w in re.split(r"[^a-z]+", "".join(n).lower())} if rest else set()
         # A heading block inside the main text belongs to it; a page's own header doesn't.
         marks = name in AROUND or name == "header" and not labelled or name not in LABELS and name != "body" and bool(words & AROUND_NAMES)
-        yield f"tag {name}", "", True, labelled > 0
+        yield "tag nested" if labelled and (around or marks) else f"tag {name}", "", True, labelled > 0
         if not rest.endswith("/"):
             open_.append((name, marks))
             around += marks
@@ -96,17 +98,17 @@ def learned_weights(pages: DataFrame, at_most: int = LABELLED_PAGES) -> dict[str
     counts = sample.mapInPandas(_counted, "kind string, inside long, outside long").groupBy("kind").sum("inside", "outside").collect()
     a, b = (sum(r[i] for r in counts) + len(counts) + 1 for i in (1, 2))
     learned = {r[0]: math.log((r[1] + 1) / a) - math.log((r[2] + 1) / b) for r in counts}
-    return UNSEEN | {k: min(v, -0.1) if k.startswith("tag") else v for k, v in learned.items()}
+    return UNSEEN | {k: min(v, -0.1) if k.startswith("tag") else v for k, v in learned.items()} | NESTED
 
 
 def main_text(html: str, weights: dict[str, float]) -> str:
     """The blocks of the best run, one per line, with white space reduced to single spaces."""
     found = [p for p in parts(html)]
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
-    word, around, tag = weights["word text"], weights["word around"], weights["tag"]
+    word, tag = weights["word text"], weights["tag"]
     for i, (kind, text, _, _) in enumerate(found):
         if text:
-            total += (around if kind == "word around" else max(word, 0.1)) * len(text.split())
+            total += (max(word, 0.1) if kind == "word text" else weights[kind]) * len(text.split())
         else:
             total += weights.get(kind, tag)
         if total <= 0:
