@@ -134,8 +134,8 @@ def extract_main_text(pages: DataFrame, weights: dict[str, float] | None = None)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["text"] = [main_text(html, weights) for html in batch.pop("html")]
-            yield batch
+            # Lists, since a column that is passed on as it came may be in several pieces.
+            yield pd.DataFrame({"page_id": batch["page_id"].tolist(), "url": batch["url"].tolist(), "text": [main_text(html, weights) for html in batch["html"]]}, dtype=object)
 
     kinds = {c: t for c, t in pages.dtypes}
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))

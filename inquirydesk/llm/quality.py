@@ -72,7 +72,7 @@ class QualityModel:
                     (words.margin(word_terms(text)), page.margin(page_terms(source, language, len(text))))
                     for text, source, language in zip(batch["text"], batch["source"], batch["lang"])
                 ]
-                yield pd.DataFrame({"doc_id": batch["doc_id"], "quality_score": self.probabilities(np.array(margins).reshape(-1, 2))})
+                yield pd.DataFrame({"doc_id": np.array(batch["doc_id"].tolist(), object), "quality_score": self.probabilities(np.array(margins).reshape(-1, 2))})
 
         kind = dict(documents.dtypes)["doc_id"]
         rows = documents.select(F.col("doc_id").cast("string"), *_facts()).mapInPandas(score, "doc_id string, quality_score double")
