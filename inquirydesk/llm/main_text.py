@@ -87,7 +87,8 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for kind, text, _, labelled in parts(html):
                 (inside if labelled else outside)[kind] += len(text.split()) if kind.startswith("word") else 1
     kinds = sorted(inside.keys() | outside.keys())
-    yield pd.DataFrame({"kind": kinds, "inside": [inside[k] for k in kinds], "outside": [outside[k] for k in kinds]})
+    if kinds:
+        yield pd.DataFrame({"kind": kinds, "inside": [inside[k] for k in kinds], "outside": [outside[k] for k in kinds]})
 
 
 def learned_weights(pages: DataFrame, at_most: int = LABELLED_PAGES) -> dict[str, float]:
