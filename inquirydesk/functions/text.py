@@ -86,7 +86,3 @@ def html_to_text(col) -> Column:
     text = F.regexp_replace(text, "[ \t]+", " ")
     text = F.regexp_replace(text, "\n{3,}", "\n\n")
     return F.coalesce(strip_ws(text), F.lit(""))
-
-
-def empty_to_null(col) -> Column:
-    return F.nullif(s(col), F.lit(""))

@@ -24,7 +24,7 @@ from .operators import roster as RO
 from .operators import territory as T
 from .operators.folders import attach_folder, folder_tree
 from .plans import weekly as W
-from .plans.classify import cheap_tiers, classify, one_body_per_id
+from .plans.classify import Switches, cheap_tiers, classify, one_body_per_id
 from .plans.publish import publish, publish_steps
 from .plans.run import WeeklyRun, only_week
 from .session import new_run_dir, prepare_session
@@ -216,9 +216,9 @@ def territory_from_subject(spark, base_dir):
 
 def _text_rule(mb: Mailbox, capture) -> DataFrame:
     t = _preview_and_body(mb, stripped_preview=False)
-    raw = capture(F.col("text"))
-    return t.select("id", "source", raw.isNotNull().alias("matched"),
-                    F.coalesce(clean_territory(raw), F.lit("")).alias("territory"))
+    t = t.select("id", "source", capture(F.col("text")).alias("raw"))
+    return t.select("id", "source", F.col("raw").isNotNull().alias("matched"),
+                    F.coalesce(clean_territory(F.col("raw")), F.lit("")).alias("territory"))
 
 
 def territory_from_label(spark, base_dir):
@@ -232,8 +232,8 @@ def territory_near_keyword(spark, base_dir):
 def territory_anywhere(spark, base_dir):
     mb = _mailbox(spark, base_dir)
     texts = _body_texts(mb).join(_messages(mb).select("id"), "id", "left_semi")
-    raw = T.anywhere_capture(F.col("text"))
-    return texts.select("id", F.coalesce(clean_territory(raw), F.lit("")).alias("territory"))
+    texts = texts.select("id", T.anywhere_capture(F.col("text")).alias("raw"))
+    return texts.select("id", F.coalesce(clean_territory(F.col("raw")), F.lit("")).alias("territory"))
 
 
 def assign_territory(spark, base_dir):
@@ -274,8 +274,9 @@ def flatten_envelope(spark, base_dir):
                                 env["from_email"].alias("from_email"), env["from_name"].alias("from_name"))
 
 
-def _flagged(mb: Mailbox) -> DataFrame:
-    return E.with_flags(_messages(mb).withColumns(E.envelope_columns()))
+def _flagged(mb: Mailbox, switches: Switches = Switches()) -> DataFrame:
+    messages = _messages(mb).withColumns(E.envelope_columns())
+    return E.with_flags(messages, switches.skip_replies, switches.count_forwards)
 
 
 def reply_forward_flags(spark, base_dir):
@@ -286,8 +287,8 @@ def chat_flag(spark, base_dir):
     return _flagged(_mailbox(spark, base_dir)).select("id", "is_chat")
 
 
-def skip_reason(spark, base_dir):
-    return _flagged(_mailbox(spark, base_dir)).select("id", "skipped_reason")
+def skip_reason(spark, base_dir, switches=Switches()):
+    return _flagged(_mailbox(spark, base_dir), switches).select("id", "skipped_reason")
 
 
 def recipient_addresses(spark, base_dir):
@@ -349,8 +350,8 @@ def week_filter(spark, base_dir, week_end=WEEK_END):
 
 # One week ----------------------------------------------------------------------------------------
 
-def _run(spark, base_dir, week_end=WEEK_END, run_timestamp=RUN_TIMESTAMP) -> WeeklyRun:
-    return WeeklyRun(_mailbox(spark, base_dir), W.Weeks.ending(week_end), run_timestamp)
+def _run(spark, base_dir, week_end=WEEK_END, run_timestamp=RUN_TIMESTAMP, switches=Switches()) -> WeeklyRun:
+    return WeeklyRun(_mailbox(spark, base_dir), W.Weeks.ending(week_end), run_timestamp, switches)
 
 
 def detail_rows(spark, base_dir, week_end=WEEK_END):
@@ -426,9 +427,12 @@ def summary_with_totals(spark, base_dir, week_end=WEEK_END):
 
 # Publishing runs ---------------------------------------------------------------------------------
 
-def weekly_report(spark, base_dir, week_end=WEEK_END, run_timestamp=RUN_TIMESTAMP, warehouse=None):
-    """The scheduled job: classify, deduplicate, publish the week's slices, return the summary."""
-    run = _run(spark, base_dir, week_end, run_timestamp)
+def weekly_report(spark, base_dir, week_end=WEEK_END, run_timestamp=RUN_TIMESTAMP, warehouse=None, switches=Switches()):
+    """The scheduled job: classify, deduplicate, publish the week's slices, return the summary.
+
+    ``switches`` says whether replies are skipped and forwards counted.
+    """
+    run = _run(spark, base_dir, week_end, run_timestamp, switches)
     wh = warehouse or Warehouse(spark, new_run_dir(spark, "weekly_report"))
     publish(run, wh)
     return only_week(run.summary(), week_end)

@@ -17,8 +17,18 @@ def subject_territory(subject_norm: Column) -> Column:
 
 
 def label_capture(text: Column) -> Column:
-    """Raw value after the first label (in priority order) that occurs; null when none does."""
-    return F.coalesce(*[F.nullif(F.regexp_extract(text, pat, 1), F.lit("")) for pat in P.LABELS])
+    """The rest of the line after the most specific label in the text; null when it has none.
+
+    One pass lists the labels that occur.  Only texts with a label are read again, for its value.
+    """
+    words = [P.label_words(phrase) for phrase in P.PLACE_LABELS]
+    labels = F.regexp_extract_all(text, F.lit(rf"(?iU)({'|'.join(words)})\s*:\s*(?=[^\r\n])"), 1)
+
+    def rank(label: Column) -> Column:
+        return F.coalesce(*[F.when(label.rlike(f"(?iU)^{w}$"), F.lit(i)) for i, w in enumerate(words)])
+
+    values = F.array(*[F.lit(rf"(?iU){w}\s*:\s*([^\r\n]+)") for w in words])
+    return F.call_function("regexp_extract", text, F.get(values, F.array_min(F.transform(labels, rank))), F.lit(1))
 
 
 def near_keyword_capture(text: Column) -> Column:
@@ -34,10 +44,7 @@ def text_territory(text: Column, with_anywhere: bool) -> Column:
 
     Null when no pattern matches; otherwise the cleaned capture, which may be ''.
     """
-    raw = F.coalesce(label_capture(F.coalesce(text, F.lit(""))),
-                     near_keyword_capture(F.coalesce(text, F.lit(""))))
-    if with_anywhere:
-        raw = F.coalesce(raw, anywhere_capture(F.coalesce(text, F.lit(""))))
+    raw = raw_text_territory(text, with_anywhere)
     return F.when(raw.isNotNull(), clean_territory(raw))
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.periods import as_date, sunday_on_or_before, week_label
+from ..functions.periods import as_date, received_instant, sunday_on_or_before, week_label
 from ..operators.envelope import unique_messages
 from ..operators.folders import attach_folder, folder_tree
 from ..operators.ranking import row_numbers
@@ -37,39 +37,49 @@ class Weeks:
         return cls(None)
 
 
-def with_week(messages: DataFrame, weeks: Weeks) -> DataFrame:
-    """Messages with a valid received instant, tagged with ``week_end`` (a row per covering week)."""
-    from ..functions.periods import received_instant
-
+def with_weeks(messages: DataFrame, weeks: Weeks) -> DataFrame:
+    """Messages received in any of the weeks; ``week_ends`` lists the weeks that cover them."""
     m = messages
     if weeks.ends:
         lo = (min(weeks.ends) - dt.timedelta(days=8)).isoformat()
         hi = (max(weeks.ends) + dt.timedelta(days=1)).isoformat()
         # Superset pre-filter on the raw ISO text, pushed down to the Parquet scan.
         m = m.where((F.col("receivedDateTime") >= F.lit(lo)) & (F.col("receivedDateTime") < F.lit(hi)))
-    m = m.withColumn("_received", received_instant(F.col("receivedDateTime")))
+    m = m.withColumn("_received", received_instant(F.col("receivedDateTime"))).where(F.col("_received").isNotNull())
     if weeks.ends:
         ends = F.array(*[F.lit(e) for e in weeks.ends])
         covering = F.filter(ends, lambda e: (F.col("_received") >= F.to_timestamp(F.date_sub(e, 7)))
                             & (F.col("_received") < F.to_timestamp(e)))
-        m = m.withColumn("week_end", F.explode(covering))
     else:
-        m = m.where(F.col("_received").isNotNull()).withColumn(
-            "week_end", F.date_add(sunday_on_or_before(F.to_date("_received")), 7))
-    return m.drop("_received")
+        covering = F.array(F.date_add(sunday_on_or_before(F.to_date("_received")), 7))
+    return m.withColumn("week_ends", covering).where(F.size("week_ends") > 0).drop("_received")
+
+
+def _without_superseded(messages: DataFrame, weeks: Weeks) -> DataFrame:
+    """The records of the weeks that no later record of the same id replaces, in whatever week it lies.
+
+    Only the columns that tell a record's version are read outside the weeks.
+    """
+    version = F.struct("exported_at", "folder_id", "receivedDateTime")
+    inside = with_weeks(messages, weeks).drop("week_ends")
+    ids = inside.select(F.col("id").alias("_id")).distinct()
+    versions = messages.select("id", version.alias("_version")).join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+    latest = versions.groupBy(F.col("id").alias("_id")).agg(F.max("_version").alias("_latest"))
+    return inside.join(latest, F.col("id").eqNullSafe(F.col("_id")) & version.eqNullSafe(F.col("_latest")), "left_semi")
 
 
 def scanned_messages(mb: Mailbox, weeks: Weeks, tree: DataFrame | None = None) -> DataFrame:
-    """Messages of the weeks in reachable folders, one row per (week_end, id)."""
+    """One row per message id whose latest record lies in one of the weeks and in a reachable folder."""
     tree = folder_tree(mb.folders) if tree is None else tree
-    m = attach_folder(with_week(mb.messages, weeks), tree)
-    return unique_messages(m, keys=("week_end", "id"))
+    records = _without_superseded(mb.messages, weeks) if weeks.ends else mb.messages
+    return attach_folder(with_weeks(unique_messages(records), weeks), tree)
 
 
 def classified_weeks(mb: Mailbox, weeks: Weeks, switches: Switches = Switches(),
                      tree: DataFrame | None = None) -> DataFrame:
-    """Classified scanned messages (skipped ones included), with week bounds."""
+    """Classified scanned messages (skipped ones included), a row for each week that covers them."""
     c = classify(mb, scanned_messages(mb, weeks, tree), switches)
+    c = c.withColumn("week_end", F.explode("week_ends")).drop("week_ends")
     return c.withColumns({
         "run_date_from": F.date_sub("week_end", 7),
         "run_date_to": F.date_sub("week_end", 1),

@@ -6,7 +6,6 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..schemas import INPUT_DDL
 
@@ -66,11 +65,3 @@ def mailbox_from_frames(spark: SparkSession, **frames: DataFrame) -> Mailbox:
     if missing:
         raise ValueError(f"missing tables: {missing}")
     return Mailbox(spark=spark, **{n: frames[n] for n in INPUT_DDL})
-
-
-def empty_like(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], INPUT_DDL[name])
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)

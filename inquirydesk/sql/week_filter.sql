@@ -1,5 +1,5 @@
--- Scanned messages of the week ending (exclusive) 2024-01-14: received in [2024-01-07, 2024-01-14)
--- UTC, in a folder reachable from a root folder, one row per id (latest export, greatest folder).
+-- Scanned messages of the week ending (exclusive) 2024-01-14: the latest record of each id (latest
+-- export, greatest folder), if received in [2024-01-07, 2024-01-14) UTC in a reachable folder.
 WITH RECURSIVE valid AS (
     SELECT * FROM folders
     WHERE regexp_replace(coalesce(id, ''), '^[\x{9}\x{a}\x{b}\x{c}\x{d}\x{1c}\x{1d}\x{1e}\x{1f}\x{20}\x{85}\x{a0}\x{1680}\x{2000}\x{2001}\x{2002}\x{2003}\x{2004}\x{2005}\x{2006}\x{2007}\x{2008}\x{2009}\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\x{9}\x{a}\x{b}\x{c}\x{d}\x{1c}\x{1d}\x{1e}\x{1f}\x{20}\x{85}\x{a0}\x{1680}\x{2000}\x{2001}\x{2002}\x{2003}\x{2004}\x{2005}\x{2006}\x{2007}\x{2008}\x{2009}\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') <> ''
@@ -16,10 +16,10 @@ m AS (
                 THEN try_strptime(left(receivedDateTime, 19), '%Y-%m-%dT%H:%M:%S') END AS received_utc
     FROM messages
 ),
-in_week AS (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY exported_at DESC, folder_id DESC) AS rn
+latest AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY exported_at DESC NULLS LAST, folder_id DESC NULLS LAST) AS rn
     FROM m
-    WHERE received_utc >= TIMESTAMP '2024-01-07 00:00:00' AND received_utc < TIMESTAMP '2024-01-14 00:00:00'
-      AND folder_id IN (SELECT folder_id FROM reach)
 )
-SELECT id, folder_id, received_utc FROM in_week WHERE rn = 1
+SELECT id, folder_id, received_utc FROM latest
+WHERE rn = 1 AND received_utc >= TIMESTAMP '2024-01-07 00:00:00' AND received_utc < TIMESTAMP '2024-01-14 00:00:00'
+  AND folder_id IN (SELECT folder_id FROM reach)
