@@ -8,13 +8,15 @@ segment; equal segments are counted before they are shuffled.
 The differing segments of an anchor are searched through the order of their suffixes, as in a
 Burrows-Wheeler transform: intervals of suffixes with a common prefix are extended backwards, all of
 one length before the next, and an interval is dropped as soon as it holds a single suffix.  What is
-left at 200 bytes is repeated.  An anchor with very many segments, such as part of a line that stands
+left at 200 bytes is repeated.  An extension takes a whole block of bytes whose own interval is known
+from an earlier length, so few lengths are visited.  An anchor with very many segments, such as part of a line that stands
 on a third of all pages, is split further, by the whole strings.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +29,8 @@ from .letters import gram_hashes
 
 LENGTH = 200
 ANCHOR = 24
-#: Length up to which prefixes are sorted before intervals are extended, and bytes added at a time.
-SORTED, STEP = 128, 4
+#: Bytes put before the common prefix in turn, from 8 to ``LENGTH``; each is a length reached before.
+BLOCKS = (8, 16, 32, 64, 8, 64)
 #: Anchors with more segments than this are split.
 CROWDED = 5000
 #: Their number is bounded by the segments over CROWDED; up to so many (8 MB) they are broadcast.
@@ -72,8 +74,10 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = [_segments(text.encode())[0].view(np.int64) for text in batch["text"]]
-        yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(a) for a in found]), "anchor": np.concatenate(found) if found else []})
+        found = [np.unique(_segments(text.encode())[0].view(np.int64), return_counts=True) for text in batch["text"]]
+        if found:
+            anchors, counts = map(np.concatenate, zip(*found))
+            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(a) for a, _ in found]), "anchor": anchors, "n": counts})
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,7 +103,6 @@ def repeated_starts(segments: list[bytes]) -> list[np.ndarray]:
     borders = np.concatenate([[0], np.cumsum(sizes)])
     n = int(borders[-1])
     owner = np.repeat(np.arange(len(segments)), sizes)
-    left = borders[owner + 1] - np.arange(n)
     eight = np.zeros(n, np.uint64)
     for i in range(8):
         eight = (eight << np.uint64(8)) | text[i : i + n]
@@ -110,23 +113,18 @@ def repeated_starts(segments: list[bytes]) -> list[np.ndarray]:
         kept = count[interval] > 1
         return at[kept], interval[kept]
 
-    at = np.flatnonzero(left >= 8)
+    at = np.flatnonzero(borders[owner + 1] - np.arange(n) >= 8)
     at, interval = shared(at, eight[at])
-    width = 8
-    while width < SORTED:
-        rank = np.full(n + 1, -1)
-        rank[at] = interval
-        near = left[at] >= 2 * width
-        at, interval = at[near], interval[near]
-        after = rank[at + width]
-        at, interval = shared(at[after >= 0], interval[after >= 0] * n + after[after >= 0])
-        width *= 2
-    while width < LENGTH:
-        inside = at - borders[owner[at]] >= STEP
-        at, interval = at[inside] - STEP, interval[inside]
-        before = eight[at] >> np.uint64(64 - 8 * STEP)
-        at, interval = shared(at, (interval.astype(np.uint64) << np.uint64(8 * STEP)) | before)
-        width += STEP
+    width, known = 8, {}
+    for block in BLOCKS:
+        if width in BLOCKS:
+            known[width] = np.full(n, -1)
+            known[width][at] = interval
+        inside = at - borders[owner[at]] >= block
+        at, interval = at[inside] - block, interval[inside]
+        before = known[block][at]
+        at, interval = shared(at[before >= 0], before[before >= 0] * n + interval[before >= 0])
+        width += block
     at = np.sort(at)
     return np.split(at - borders[owner[at]] if len(at) else at, np.searchsorted(at, borders[1:-1]))
 
@@ -140,8 +138,16 @@ def _runs(starts: np.ndarray) -> list[list[int]]:
 
 
 def _searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows come in order of anchor and segment; whole anchors are searched together, equal segments once."""
+    """Rows come in order of anchor and segment; whole anchors are searched together, equal segments once.
+
+    A segment has no equal strings within itself, as its anchor would lie elsewhere in each, so an
+    anchor with only one kind of segment has nothing to search.
+    """
     def result(rows: list[tuple]) -> pd.DataFrame:
+        kinds = Counter(anchor for anchor, *_ in rows)
+        rows = [row for row in rows if kinds[row[0]] > 1]
+        if not rows:
+            return pd.DataFrame({"anchor": [], "segment_id": [], "runs": []})
         runs = map(_runs, repeated_starts([segment for *_, segment in rows]))
         return pd.DataFrame([(a, i, r) for (a, i, _), r in zip(rows, runs) if r], columns=["anchor", "segment_id", "runs"])
 
@@ -183,10 +189,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    anchors = texts.where(F.octet_length("text") >= LENGTH).mapInPandas(_anchors, "doc_id long, anchor long")
-    anchors = anchors.groupBy("doc_id", "anchor").count().where("count > 0")  # needed by both uses, which then share one shuffle
-    twice = anchors.groupBy("anchor").agg(F.sum("count").alias("n")).where("n > 1").select("anchor")
-    wanted = anchors.join(twice, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    folder = new_run_dir(spark, "anchors")  # written once for both uses
+    texts.where(F.octet_length("text") >= LENGTH).mapInPandas(_anchors, "doc_id long, anchor long, n long").write.parquet(folder, compression="zstd")
+    anchors = spark.read.parquet(folder)
+    twice = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
+    wanted = anchors.select("doc_id", "anchor").join(twice, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     folder = new_run_dir(spark, "segments")
     found = texts.join(wanted, "doc_id").mapInPandas(_cut, "doc_id long, start long, size long, anchor long, segment_id long, segment binary")
     found.write.parquet(folder, compression="zstd")  # neighbouring segments overlap
