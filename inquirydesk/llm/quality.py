@@ -24,16 +24,21 @@ ROUNDS = 2
 SURE = 0.98
 #: Documents of at least this probability of being fit for training are kept.
 KEEP_FROM = 0.5
-#: Each view uses the terms with the largest log-odds of those at least so many standard errors from zero.
-TERMS, RELIABLE = 250, 4.0
+#: Each view uses the terms with the largest likelihood ratio, from this one on (chance reaches it once in a thousand terms).
+#: The test also holds for words that no fit document has; the penalty of the regression keeps weak terms small.
+TERMS, TELLING = 1000, 10.83
+BLOCK_ROWS = 2048
+#: Words also count by their first letters, so that rare forms of one word add up.
+STEM = 5
 VIEWS = ("words", "page")
 OTHER = re.compile(r"[^\w\s]")
 
 
 def word_terms(text: str) -> set[str]:
-    """The distinct words of a text, and how much of it is neither letters nor blanks, or capitals."""
+    """The distinct words of a text and their beginnings, and how much of it is neither letters nor blanks, or capitals."""
     size = max(len(text), 1)
     terms = set(OTHER.sub(" ", text.lower()).split())
+    terms |= {f"{word[:STEM]}*" for word in terms if len(word) > STEM}
     terms.add(f"\tother {round(10 * len(OTHER.findall(text)) / size)}")
     terms.add(f"\tcapitals {round(10 * sum(map(str.isupper, text)) / size)}")
     return terms
@@ -88,28 +93,52 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 
 def _regression(x: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
-    """Logistic regression by Newton's method: the constant, then the weight of each column."""
-    x = np.column_stack([np.ones(len(x)), x])
-    b, ridge = np.zeros(x.shape[1]), penalty * np.eye(x.shape[1])
+    """Logistic regression by Newton's method: the constant, then the weight of each column.
+
+    Rows are widened block by block, so a large ``x`` of single bytes stays small.
+    """
+    b, ridge = np.zeros(x.shape[1] + 1), penalty * np.eye(x.shape[1] + 1)
     ridge[0, 0] = 1e-3
     for _ in range(12):
-        p = _logistic(x @ b)
-        b = b + np.linalg.solve((x.T * (p * (1 - p))) @ x + ridge, x.T @ (labels - p) - ridge @ b)
+        slope, curvature = -ridge @ b, ridge.copy()
+        for i in range(0, len(x), BLOCK_ROWS):
+            rows = np.column_stack([np.ones(len(x[i : i + BLOCK_ROWS]), np.float32), x[i : i + BLOCK_ROWS]]).astype(np.float32)
+            p = _logistic(rows @ b)
+            slope += (labels[i : i + BLOCK_ROWS] - p) @ rows
+            curvature += (rows.T * (p * (1 - p)).astype(np.float32)) @ rows
+        step = np.linalg.solve(curvature, slope)
+        b = b + step
+        if np.abs(step).max() < 1e-5:
+            break
     return b
 
 
+def _likelihood_ratio(fit: float, unfit: float) -> Column:
+    """How far the ``p`` fit and ``n`` unfit documents with a term are from the shares of all (G-test of the 2x2 counts)."""
+    total, having = fit + unfit, F.col("p") + F.col("n")
+    cells = [(seen, group * documents / max(total, 1.0)) for group, with_term in ((fit, F.col("p")), (unfit, F.col("n"))) for seen, documents in ((with_term, having), (group - with_term, total - having))]
+    return 2 * sum((F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells), F.lit(0.0))
+
+
 def _learned(rows: DataFrame, view: str) -> View:
-    fit, unfit = (x or 0 for x in rows.agg(F.sum("label"), F.sum(1 - F.col("label"))).head())
-    counts = rows.select(F.explode(view).alias("term"), "label").groupBy("term").agg((F.sum("label") + 0.5).alias("p"), (F.sum(1 - F.col("label")) + 0.5).alias("n"))
-    odds = F.log(F.col("p") / (fit + 1)) - F.log(F.col("n") / (unfit + 1))
-    telling = counts.withColumn("odds", F.abs(odds)).where(F.col("odds") >= RELIABLE * F.sqrt(1 / F.col("p") + 1 / F.col("n")))
-    terms = [r.term for r in telling.orderBy(F.desc("odds"), "term").limit(TERMS).collect()]
-    # The fitting sample is bounded, and only these terms of it are gathered.
-    sample = rows.select("label", F.array_intersect(view, F.array(*map(F.lit, terms)).cast("array<string>")).alias("terms")).collect()
-    at, x = {t: i for i, t in enumerate(terms)}, np.zeros((len(sample), len(terms)), np.float32)
-    for i, row in enumerate(sample):
-        x[i, [at[t] for t in row.terms]] = 1
-    weights = _regression(x, np.array([r.label for r in sample]), 1.0) if sample else np.zeros(1)
+    fit, unfit = (x or 0.0 for x in rows.agg(F.sum("label"), F.sum(1 - F.col("label"))).head())
+    counts = rows.select(F.explode(view).alias("term"), "label").groupBy("term").agg(F.sum("label").alias("p"), F.sum(1 - F.col("label")).alias("n"))
+    telling = counts.withColumn("ratio", _likelihood_ratio(fit, unfit)).where(F.col("ratio") >= TELLING)
+    terms = [r.term for r in telling.orderBy(F.desc("ratio"), "term").limit(TERMS).collect()]
+    at = {t: i for i, t in enumerate(terms)}
+
+    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = np.zeros((len(batch), len(at)), bool)
+            for i, found in enumerate(batch["terms"]):
+                x[i, [at[t] for t in found]] = True
+            yield pd.DataFrame({"label": batch["label"], "terms": [bits.tobytes() for bits in np.packbits(x, axis=1)]})
+
+    # The fitting sample is bounded, and only one bit for each of these terms is gathered.
+    chosen = rows.select("label", F.array_intersect(view, F.array(*map(F.lit, terms)).cast("array<string>")).alias("terms"))
+    sample = chosen.mapInPandas(marked, "label double, terms binary").collect()
+    x = np.frombuffer(b"".join(r.terms for r in sample), np.uint8).reshape(len(sample), (len(terms) + 7) // 8)
+    weights = _regression(np.unpackbits(x, axis=1, count=len(terms)), np.array([r.label for r in sample]), 1.0) if sample else np.zeros(1)
     return View(dict(zip(terms, weights[1:].tolist())), float(weights[0]))
 
 

@@ -145,3 +145,12 @@ def test_quality_on_held_out_documents(spark):
     labels = spark.createDataFrame([(i, int(i % 4 > 0), None) for i in range(300)], "doc_id long, quality int, toxic int")
     found = quality.fitted(documents, labels, rounds=1).scores(documents).where("doc_id >= 300").collect()
     assert sum(r.fit_for_training == (r.doc_id % 4 > 0) for r in found) >= 98
+
+
+def test_quality_learns_words_that_only_unfit_documents_hold(spark):
+    """Made up: one document in ten insults its reader, too few to see the word in any fit document."""
+    rows = [(i, f"{words(i, 40)} {'zzinsult ' if i % 10 == 0 else ''}{words(i + 1000, 40)}", "en", "s") for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, 1, int(i % 10 == 0)) for i in range(300)], "doc_id long, quality int, toxic int")
+    found = quality.fitted(documents, labels, rounds=1).scores(documents).where("doc_id >= 300").collect()
+    assert {r.doc_id for r in found if not r.fit_for_training} == set(range(300, 400, 10))
