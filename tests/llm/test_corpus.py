@@ -8,7 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from inquirydesk.llm import boilerplate_lines, decontamination, fingerprints, license_notices, main_text, near_duplicates, packing, quality, repeated_text, web_archive
+from inquirydesk.llm import boilerplate_lines, decontamination, fingerprints, license_notices, license_texts, main_text, near_duplicates, packing, quality, repeated_text, web_archive
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, line string, size long"
 
@@ -154,3 +154,18 @@ def test_quality_learns_words_that_only_unfit_documents_hold(spark):
     labels = spark.createDataFrame([(i, 1, int(i % 10 == 0)) for i in range(300)], "doc_id long, quality int, toxic int")
     found = quality.fitted(documents, labels, rounds=1).scores(documents).where("doc_id >= 300").collect()
     assert {r.doc_id for r in found if not r.fit_for_training} == set(range(300, 400, 10))
+
+
+def test_whole_licenses_their_parts_and_other_versions(spark):
+    """Made up around real licence texts."""
+    wording = dict(license_texts.license_texts())
+    mpl = wording["MPL-2.0"]
+    around = words(15, 40)
+    texts = [f"{around}\n{wording[n]}\n{around}" for n in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Zlib", "Unlicense", "GPL-2.0", "GPL-3.0")]
+    texts += [f"{around} {mpl[len(mpl) // 2 :]}", "Licensed under CC BY-NC 3.0.", "Licensed under CC BY-NC-SA 4.0.", "This work is licensed under the GNU General Public License, version 2.", "Released under the XYZ license."]
+    found = {}
+    for r in license_notices.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found.setdefault(r.doc_id, []).append((r.license, round(r.coverage, 1)))
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Zlib", "Unlicense", "GPL-2.0", "GPL-3.0"]
+    expected = {i: [(n, 1.0)] for i, n in enumerate(names)} | {8: [("MPL-2.0", 0.5)], 9: [("CC-BY-NC-3.0", 1.0)], 10: [("CC-BY-NC-SA-4.0", 1.0)], 11: [("GPL-2.0", 1.0)]}
+    assert found == expected
