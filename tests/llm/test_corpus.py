@@ -169,3 +169,10 @@ def test_whole_licenses_their_parts_and_other_versions(spark):
     names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Zlib", "Unlicense", "GPL-2.0", "GPL-3.0"]
     expected = {i: [(n, 1.0)] for i, n in enumerate(names)} | {8: [("MPL-2.0", 0.5)], 9: [("CC-BY-NC-3.0", 1.0)], 10: [("CC-BY-NC-SA-4.0", 1.0)], 11: [("GPL-2.0", 1.0)]}
     assert found == expected
+
+
+def test_short_benchmark_items_are_found_as_exact_copies(spark):
+    items = [(1, "Who was Ada Lovelace?"), (2, "水の沸点は何度ですか"), (3, "Why me?"), (4, "Is it so?")]
+    rows = [(1, "Then: who was Ada Lovelace? A pioneer."), (2, "問題。水の沸点は何度ですか。"), (3, "Why me? Who was Eda Lovelace?"), (4, "This is it, son. Is it so?"), (5, "who was Ada Lovelaces")]
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(1, 1, 0), (2, 2, 0), (4, 4, 0)}
