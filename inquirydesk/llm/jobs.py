@@ -14,6 +14,7 @@ from .license_notices import license_notices
 from .main_text import extract_main_text
 from .near_duplicates import near_duplicate_classes
 from .packing import pack
+from .phrases import collocations
 from .quality import fitted
 from .repeated_text import without_repeats
 from .web_archive import capture_history, read_archives, write_archives
@@ -78,3 +79,8 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in the training windows."""
     return pack(table(spark, folder, "documents"), tokenizer_path())
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(table(spark, folder, "documents"))
