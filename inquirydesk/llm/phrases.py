@@ -6,9 +6,8 @@ So three passes over the texts share the work:
 1. Words are counted.  Only runs of frequent words can be frequent.
 2. Each task counts such runs, told by 64-bit hashes, and sends its counts to hash partitions.  There,
    Misra-Gries summaries merge them: when a summary holds more runs than its capacity, the same number
-   is taken off all counts and the runs that reach zero go.  The capacity grows so that never more than
-   half the threshold is taken off, thus it exceeds the partition's mass divided by the threshold
-   and every frequent run survives.
+   is taken off all counts and the runs that reach zero go.  The capacity exceeds the partition's mass
+   divided by the threshold, so less than that is taken off and every frequent run survives.
 3. The survivors' occurrences are counted exactly, by their text.
 
 What passes the first two passes is handed on as bitmaps of a fixed size.  In larger corpora, more
@@ -37,6 +36,8 @@ STOPS = ".,;:!?\n\x0b\x0c\r"
 SPACES = " \t"
 #: Characters worked on at a time, runs counted before they are sent on, and text bytes for a hash partition.
 CHUNK, HELD, PARTITION_BYTES = 1 << 21, 1 << 22, 1 << 30
+#: Capacity of a summary, as a multiple of mass divided by threshold.
+ROOM = 4
 BITMAP_BITS = 27
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -126,9 +127,9 @@ def combined(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class Summary:
-    """A Misra-Gries summary whose capacity grows so that at most ``least`` // 2 is taken off any count."""
+    """A Misra-Gries summary that takes at most ``least`` // 2 off any count; should that not do, its capacity grows."""
 
-    def __init__(self, least: int, capacity: int = 1 << 16):
+    def __init__(self, least: int, capacity: int):
         self.least, self.capacity, self.taken = least, capacity, 0
         self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
@@ -159,15 +160,17 @@ class Summary:
         return self.keys[self.counts + self.taken >= self.least]
 
 
-def _bitmap(hashes: DataFrame) -> bytes:
-    """A bit for each of the 2^27 highest parts of 64-bit ``hash``es: 16 MB, however many rows there are."""
+def _bitmap(hashes: DataFrame) -> tuple[bytes, int]:
+    """A bit for each of the 2^27 highest parts of 64-bit ``hash``es: 16 MB, however many rows there are; and the sum of ``n``."""
     place = F.shiftrightunsigned("hash", 64 - BITMAP_BITS) + 1
-    rows = hashes.groupBy(F.bitmap_bucket_number(place).alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    whole = bytearray(1 << (BITMAP_BITS - 3))
-    for row in rows.toLocalIterator():
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(place))
+    rows = hashes.groupBy(F.bitmap_bucket_number(place).alias("row")).agg(bits.alias("bits"), F.sum("n").alias("n"))
+    whole, total = bytearray(1 << (BITMAP_BITS - 3)), 0
+    for row in rows.collect():
         start = (row["row"] - 1) * _BITS_OF_BITMAP_ROW // 8
         whole[start : start + len(row["bits"])] = row["bits"]
-    return bytes(whole)
+        total += row["n"]
+    return bytes(whole), total
 
 
 def _member(bitmap: bytes) -> Callable[[np.ndarray], np.ndarray]:
@@ -220,24 +223,25 @@ def _run_counts(texts: DataFrame, frequent_words, partitions: int) -> DataFrame:
     return texts.mapInArrow(counted, "part long, hashes binary, counts binary")
 
 
-def _survivors(runs: DataFrame, partitions: int, least: int) -> DataFrame:
+def _survivors(runs: DataFrame, partitions: int, least: int, capacity: int) -> DataFrame:
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, summary = None, None
 
         def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(summary.survivors().view(np.int64))], ["hash"])
+            kept = summary.survivors().view(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(kept), pa.array(np.ones(len(kept), np.int64))], ["hash", "n"])
 
         for batch in batches:
             for part, hashes, counts in zip(*(c.to_pylist() for c in batch.columns)):
                 if part != at:
                     if summary:
                         yield rows()
-                    at, summary = part, Summary(least)
+                    at, summary = part, Summary(least, capacity)
                 summary.merge(np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.uint32).astype(np.int64))
         if summary:
             yield rows()
 
-    return runs.repartition(partitions, "part").sortWithinPartitions("part").mapInArrow(merged, "hash long")
+    return runs.repartition(partitions, "part").sortWithinPartitions("part").mapInArrow(merged, "hash long, n long")
 
 
 def _exact_counts(texts: DataFrame, frequent_words, frequent_runs) -> DataFrame:
@@ -276,9 +280,12 @@ def phrase_counts(documents: DataFrame, least: int = LEAST) -> DataFrame:
     partitions = max(int(session.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES)
 
     words = texts.mapInArrow(_word_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    frequent_words = session.sparkContext.broadcast(_bitmap(words.where(F.col("n") >= least)))
-    runs = _survivors(_run_counts(texts, frequent_words, partitions), partitions, least)
-    frequent_runs = session.sparkContext.broadcast(_bitmap(runs))
+    bits, occurrences = _bitmap(words.where(F.col("n") >= least))
+    frequent_words = session.sparkContext.broadcast(bits)
+    # At most one run of each length begins at a word.
+    capacity = ROOM * (LONGEST - 1) * occurrences // (partitions * least) + 1
+    runs = _survivors(_run_counts(texts, frequent_words, partitions), partitions, least, capacity)
+    frequent_runs = session.sparkContext.broadcast(_bitmap(runs)[0])
     return _exact_counts(texts, frequent_words, frequent_runs).where((F.col("n") >= least) | (F.col("length") == 0))
 
 

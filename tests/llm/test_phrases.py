@@ -68,9 +68,9 @@ def test_summary_keeps_every_frequent_key():
     r = np.random.default_rng(3)
     keys = np.concatenate([r.integers(0, 1 << 40, 60_000), np.repeat(np.arange(50), 100), np.repeat(np.arange(50, 90), 40)]).astype(np.uint64)
     r.shuffle(keys)
-    summary = phrases.Summary(100, capacity=64)
+    summary = phrases.Summary(100, capacity=phrases.ROOM * len(keys) // 100)
     for part in np.array_split(keys, 300):
         summary.merge(*np.unique(part, return_counts=True))
     kept = set(summary.survivors().tolist())
     assert set(range(50)) <= kept and not kept & set(range(50, 90))
-    assert summary.taken <= 50 and len(summary.keys) <= summary.capacity < 10_000
+    assert summary.taken <= 50 and len(summary.keys) <= summary.capacity < 3000
