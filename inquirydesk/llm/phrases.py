@@ -35,7 +35,7 @@ NO_LANGUAGE = "und"
 STOPS = ".,;:!?\n\x0b\x0c\r"
 SPACES = " \t"
 #: Characters worked on at a time, runs counted before they are sent on, and text bytes for a hash partition.
-CHUNK, HELD, PARTITION_BYTES = 1 << 21, 1 << 22, 1 << 30
+CHUNK, HELD, PARTITION_BYTES = 1 << 20, 1 << 21, 1 << 30
 #: Capacity of a summary, as a multiple of mass divided by threshold.
 ROOM = 4
 BITMAP_BITS = 27
@@ -203,12 +203,16 @@ def _run_counts(texts: DataFrame, frequent_words, partitions: int) -> DataFrame:
         frequent, held, size = _member(frequent_words.value), [], 0
 
         def rows() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(held) if held else np.zeros(0, np.uint64), return_counts=True)
+            keys = np.concatenate(held) if held else np.zeros(0, np.uint64)
+            held.clear()
+            keys.sort()
+            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            keys, n = keys[first], np.diff(first, append=len(keys)).astype(np.uint32)
             # Keys are in order, and partitions are ranges of their upper halves.
             part = ((keys >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
             cuts = np.concatenate([np.flatnonzero(np.diff(part, prepend=-1)), [len(part)]])
             spans = list(zip(cuts[:-1], cuts[1:]))
-            packed = [[part[a] for a, _ in spans], [keys[a:b].tobytes() for a, b in spans], [n[a:b].astype(np.uint32).tobytes() for a, b in spans]]
+            packed = [[part[a] for a, _ in spans], [keys[a:b].tobytes() for a, b in spans], [n[a:b].tobytes() for a, b in spans]]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(packed, (pa.int64(), pa.binary(), pa.binary()))], ["part", "hashes", "counts"])
 
         for _, words in _by_language(batches):
@@ -217,7 +221,7 @@ def _run_counts(texts: DataFrame, frequent_words, partitions: int) -> DataFrame:
                 size += len(hashes)
             if size > HELD:
                 yield rows()
-                held, size = [], 0
+                size = 0
         yield rows()
 
     return texts.mapInArrow(counted, "part long, hashes binary, counts binary")
@@ -232,12 +236,12 @@ def _survivors(runs: DataFrame, partitions: int, least: int, capacity: int) -> D
             return pa.RecordBatch.from_arrays([pa.array(kept), pa.array(np.ones(len(kept), np.int64))], ["hash", "n"])
 
         for batch in batches:
-            for part, hashes, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                if part != at:
+            for part, hashes, counts in zip(*batch.columns):
+                if part.as_py() != at:
                     if summary:
                         yield rows()
-                    at, summary = part, Summary(least, capacity)
-                summary.merge(np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.uint32).astype(np.int64))
+                    at, summary = part.as_py(), Summary(least, capacity)
+                summary.merge(np.frombuffer(hashes.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64))
         if summary:
             yield rows()
 
