@@ -17,9 +17,11 @@ from .packing import pack
 from .phrases import collocations
 from .quality import fitted
 from .repeated_text import without_repeats
+from .token_files import read_token_files, with_checksums, write_token_files
 from .web_archive import capture_history, read_archives, write_archives
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 #: Date of captures that carry none of their own.
 CAPTURED_AT = "2024-01-01 00:00:00"
 
@@ -28,8 +30,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +86,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations(table(spark, folder, "documents"))
+
+
+def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to files, read them back, and list each document's place and checksum."""
+    path = new_run_dir(spark, "tokens")
+    write_token_files(table(spark, folder, "documents"), path, tokenizer_path(name=BYTE_TOKENIZER))
+    return with_checksums(read_token_files(spark, path))
