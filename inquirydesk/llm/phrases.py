@@ -1,16 +1,17 @@
 """Find phrases: runs of two to five words that stand together more often than chance would have it.
 
 Counting every run of words would take many times the space of the texts, and few runs are frequent.
-So three passes over the texts share the work:
+So a few passes over the texts share the work:
 
 1. Words are counted.  Only runs of frequent words can be frequent.
 2. Each task counts such runs, told by 64-bit hashes, and sends its counts to hash partitions.  There,
    Misra-Gries summaries merge them: when a summary holds more runs than its capacity, the same number
    is taken off all counts and the runs that reach zero go.  The capacity exceeds the partition's mass
-   divided by the threshold, so less than that is taken off and every frequent run survives.
+   divided by the threshold, so less than that is taken off and every frequent run survives.  This is done
+   for pairs of words, and then for longer runs, which hold none but frequent pairs.
 3. The survivors' occurrences are counted exactly, by their text.
 
-What passes the first two passes is handed on as bitmaps of a fixed size.  In larger corpora, more
+What the next pass needs to know is handed on as bitmaps of a fixed size.  In larger corpora, more
 infrequent runs slip through; they cost time and are left out by the exact counts.
 """
 
@@ -36,8 +37,8 @@ STOPS = ".,;:!?\n\x0b\x0c\r"
 SPACES = " \t"
 #: Characters worked on at a time, runs counted before they are sent on, and text bytes for a hash partition.
 CHUNK, HELD, PARTITION_BYTES = 1 << 20, 1 << 21, 1 << 30
-#: Capacity of a summary, as a multiple of mass divided by threshold.
-ROOM = 4
+#: Capacity of a summary, as a multiple of mass divided by threshold; and summaries for each task that merges them.
+ROOM, SUMMARIES = 4, 8
 BITMAP_BITS = 27
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -71,16 +72,20 @@ class Words:
         seed = np.uint64(int.from_bytes(language.encode()[:64], "little") * _MULTIPLIER % (1 << 64))
         self.hashes = mixed((total[self.end] - total[self.begin]) * inverse[self.begin] + seed)
 
-    def runs(self, frequent: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length: the runs of ``frequent`` words within a piece, as places of their first words and hashes."""
-        at, h = np.flatnonzero(frequent), None
-        h = self.hashes[at]
-        for length in range(2, LONGEST + 1):
-            last = at + length - 1
-            inside = last < len(self.hashes)
-            inside[inside] = frequent[last[inside]] & (self.piece[last[inside]] == self.piece[at[inside]])
-            at = at[inside]
-            h = h[inside] * np.uint64(_MULTIPLIER) + self.hashes[at + length - 1]
+    def pairs(self, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of ``frequent`` words within a piece: places of their first words, and hashes."""
+        at = np.flatnonzero(frequent[:-1] & frequent[1:] & (self.piece[:-1] == self.piece[1:]))
+        return at, mixed(self.hashes[at] * np.uint64(_MULTIPLIER) + self.hashes[at + 1])
+
+    def longer(self, at: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length from 3 on: the runs that hold only the pairs ``at`` these places, and their hashes."""
+        paired = np.zeros(len(self.hashes), bool)
+        paired[at] = True
+        h = self.hashes[at] * np.uint64(_MULTIPLIER) + self.hashes[at + 1]
+        for length in range(3, LONGEST + 1):
+            kept = paired[at + length - 2]
+            at = at[kept]
+            h = h[kept] * np.uint64(_MULTIPLIER) + self.hashes[at + length - 1]
             yield length, at, mixed(h)
 
     def phrase(self, first: int, length: int) -> str:
@@ -197,10 +202,11 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
-def _run_counts(texts: DataFrame, frequent_words, partitions: int) -> DataFrame:
-    """Hashes and counts of runs, packed by hash partition."""
+def _run_counts(texts: DataFrame, partitions: int, frequent_words, frequent_pairs=None) -> DataFrame:
+    """Hashes and counts, packed by hash partition, of pairs of words; or of longer runs, if the pairs are known."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, held, size = _member(frequent_words.value), [], 0
+        known = frequent_pairs and _member(frequent_pairs.value)
 
         def rows() -> pa.RecordBatch:
             keys = np.concatenate(held) if held else np.zeros(0, np.uint64)
@@ -216,9 +222,10 @@ def _run_counts(texts: DataFrame, frequent_words, partitions: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(packed, (pa.int64(), pa.binary(), pa.binary()))], ["part", "hashes", "counts"])
 
         for _, words in _by_language(batches):
-            for _, _, hashes in words.runs(frequent(words.hashes)):
-                held.append(hashes)
-                size += len(hashes)
+            at, pairs = words.pairs(frequent(words.hashes))
+            found = [h for _, _, h in words.longer(at[known(pairs)])] if known else [pairs]
+            held += found
+            size += sum(map(len, found))
             if size > HELD:
                 yield rows()
                 size = 0
@@ -241,30 +248,46 @@ def _survivors(runs: DataFrame, partitions: int, least: int, capacity: int) -> D
                     if summary:
                         yield rows()
                     at, summary = part.as_py(), Summary(least, capacity)
-                summary.merge(np.frombuffer(hashes.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64))
+                summary.merge(np.frombuffer(hashes.as_buffer(), np.uint64).copy(), np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64))
         if summary:
             yield rows()
 
-    return runs.repartition(partitions, "part").sortWithinPartitions("part").mapInArrow(merged, "hash long, n long")
+    return runs.repartition(partitions // SUMMARIES, "part").sortWithinPartitions("part").mapInArrow(merged, "hash long, n long")
 
 
-def _exact_counts(texts: DataFrame, frequent_words, frequent_runs) -> DataFrame:
+def _exact_counts(texts: DataFrame, frequent_words, frequent_pairs, frequent_longer) -> DataFrame:
     """``lang``, ``phrase``, ``length`` and ``n`` of frequent words and runs; length 0 counts all words."""
     kinds = {"lang": pa.string(), "phrase": pa.string(), "length": pa.int32(), "n": pa.int64()}
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word, run = _member(frequent_words.value), _member(frequent_runs.value)
+        word, pair, run = (_member(b.value) for b in (frequent_words, frequent_pairs, frequent_longer))
+        counts: dict[tuple[str, int], int] = {}
+        phrases: dict[tuple[str, int], tuple[str, int]] = {}
+
+        def rows() -> pa.RecordBatch:
+            columns = zip(*((language, *phrases[language, h], n) for (language, h), n in counts.items()))
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values())], names=list(kinds))
+
         for language, words in _by_language(batches):
+            # The number of all words goes by an impossible hash.
+            phrases[language, -1] = "", 0
+            counts[language, -1] = counts.get((language, -1), 0) + len(words.hashes)
             frequent = word(words.hashes)
-            rows = [("", 0, len(words.hashes))]
-            alone = np.flatnonzero(frequent)
-            found = [(1, alone, words.hashes[alone])]
-            found += [(length, at[kept], h[kept]) for length, at, h in words.runs(frequent) if len(kept := np.flatnonzero(run(h)))]
+            at, pairs = words.pairs(frequent)
+            kept = pair(pairs)
+            at, pairs = at[kept], pairs[kept]
+            found = [(1, np.flatnonzero(frequent), words.hashes[frequent]), (2, at, pairs)]
+            found += [(length, at[kept], h[kept]) for length, at, h in words.longer(at) if len(kept := np.flatnonzero(run(h)))]
             for length, at, h in found:
-                _, first, n = np.unique(h, return_index=True, return_counts=True)
-                rows += [(words.phrase(at[i], length), length, m) for i, m in zip(first.tolist(), n.tolist())]
-            columns = [[language] * len(rows), *zip(*rows)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values())], names=list(kinds))
+                for h, i, n in zip(*(c.tolist() for c in np.unique(h, return_index=True, return_counts=True))):
+                    if (language, h) not in phrases:
+                        phrases[language, h] = words.phrase(at[i], length), length
+                    counts[language, h] = counts.get((language, h), 0) + n
+            if len(counts) > HELD // 4:
+                yield rows()
+                counts, phrases = {}, {}
+        if counts:
+            yield rows()
 
     found = texts.mapInArrow(counted, "lang string, phrase string, length int, n long")
     return found.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
@@ -281,16 +304,20 @@ def phrase_counts(documents: DataFrame, least: int = LEAST) -> DataFrame:
     session = documents.sparkSession
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = max(int(session.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES)
+    partitions = SUMMARIES * max(int(session.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES)
 
     words = texts.mapInArrow(_word_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     bits, occurrences = _bitmap(words.where(F.col("n") >= least))
     frequent_words = session.sparkContext.broadcast(bits)
     # At most one run of each length begins at a word.
     capacity = ROOM * (LONGEST - 1) * occurrences // (partitions * least) + 1
-    runs = _survivors(_run_counts(texts, frequent_words, partitions), partitions, least, capacity)
-    frequent_runs = session.sparkContext.broadcast(_bitmap(runs)[0])
-    return _exact_counts(texts, frequent_words, frequent_runs).where((F.col("n") >= least) | (F.col("length") == 0))
+
+    def frequent_runs(*shorter):
+        return session.sparkContext.broadcast(_bitmap(_survivors(_run_counts(texts, partitions, *shorter), partitions, least, capacity))[0])
+
+    pairs = frequent_runs(frequent_words)
+    longer = frequent_runs(frequent_words, pairs)
+    return _exact_counts(texts, frequent_words, pairs, longer).where((F.col("n") >= least) | (F.col("length") == 0))
 
 
 def _words_of(phrase: Column, first: int | Column, length: int | Column) -> Column:

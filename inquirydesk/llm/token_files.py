@@ -25,6 +25,8 @@ ROW_GROUP_BYTES, PAGE_BYTES, PAGE_ROWS = 32 << 20, 256 << 10, 2000
 #: Words whose ids a worker remembers, and texts encoded at a time.
 CACHED_WORDS, TEXTS = 500_000, 500
 STOPS = ".,;:!?"
+#: How byte-level vocabularies write a space and a line end.
+BLANK_BYTES = "\u0120\u010a"
 
 LAYOUT = {
     "compression": "zstd",
@@ -51,21 +53,37 @@ class ByteTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes | None] = {}
+        #: Tokens that begin with white space, as only a word's first one does.
+        self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.begins[[i for token, i in self.tokenizer.get_vocab().items() if token[0] in BLANK_BYTES]] = True
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn_together(self, stems: list[str], blank: str) -> None:
+        """Remember words that follow ``blank``, encoded as one text and told apart by their first tokens."""
+        for at in range(0, len(stems), 5000):
+            part = stems[at : at + 5000]
+            ids = self._encoded([blank + blank.join(part)])[0]
+            cuts = np.append(4 * np.flatnonzero(self.begins[np.frombuffer(ids, "<u4")]), len(ids)).tolist()
+            names = part if blank == " " else [blank + word for word in part]
+            if len(cuts) == len(part) + 1 and len(" ".join(part).split()) == len(part):
+                self.known.update(zip(names, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+            else:  # White space of other kinds: such words depend on what follows them.
+                apart = self._encoded([blank + word for word in part])
+                self.known.update((name, None if word.split() != [word] else i) for name, word, i in zip(names, part, apart))
+
     def _learn(self, words: set[str]) -> None:
         """Remember words without their leading space; None for those that can't be encoded on their own."""
         stems = {word: word.rstrip(STOPS) for word in words}
         # Stops after a letter are split from it.
         apart = {word: stem for word, stem in stems.items() if stem != word and stem[-1:].isalpha()}
         single = {apart.get(word, word) for word in words} - self.known.keys()
-        plain = [word for word in single if not any(letter.isspace() for letter in word[1:]) and (word[:1] == "\n" or not word[:1].isspace())]
-        self.known.update(dict.fromkeys(single))
-        self.known.update(zip(plain, self._encoded([word if word[:1] == "\n" else " " + word for word in plain])))
+        self._learn_together([word for word in single if word[:1] != "\n" and word], " ")
+        self._learn_together([word[1:] for word in single if word[:1] == "\n" and word != "\n"], "\n")
         stops = {word[len(stem) :] for word, stem in apart.items()}
         ends = dict(zip(stops, self._encoded(list(stops))))
+        self.known.update(zip(("", "\n"), self._encoded([" ", "\n"])))
         for word, stem in apart.items():
             ids = self.known[stem]
             self.known[word] = None if ids is None else ids + ends[word[len(stem) :]]
@@ -77,16 +95,16 @@ class ByteTokenizer:
         for text in texts:
             spaced = text.replace("\n", " \n")
             whole = "<|" in text or "  " in spaced or "\n \n \n" in spaced or spaced.endswith((" ", "\n \n"))
-            split.append(None if whole else spaced.split(" "))
-        firsts = self._encoded([words[0] if words else text for words, text in zip(split, texts)])
-        lacking = {word for words in split if words for word in words[1:]} - self.known.keys()
+            split.append([text] if whole else spaced.split(" "))
+        firsts = self._encoded([words.pop(0) for words in split])
+        found = [list(map(find, words)) for words in split]
+        lacking = {word for words, ids in zip(split, found) if None in ids for word, i in zip(words, ids) if i is None}
         if lacking:
             self._learn(lacking)
-        for text, words, first in zip(texts, split, firsts):
-            if words:
-                ids = list(map(find, words[1:]))
-                first = self._encoded([text])[0] if None in ids else first + b"".join(ids)
-            yield np.frombuffer(first, "<u4")
+        for text, words, first, ids in zip(texts, split, firsts, found):
+            if None in ids:
+                ids = [find(word) if i is None else i for word, i in zip(words, ids)]
+            yield np.frombuffer(self._encoded([text])[0] if None in ids else first + b"".join(ids), "<u4")
 
 
 @lru_cache(1)
@@ -117,7 +135,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str) -> N
                 before += int(ends[-1])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = texts.orderBy("doc_id", "text").mapInArrow(encoded, "doc_id long, file_no int, tokens_before long, n_tokens long, token_ids array<int>")
+    rows = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(encoded, "doc_id long, file_no int, tokens_before long, n_tokens long, token_ids array<int>")
     rows.write.options(**LAYOUT).parquet(path)
 
 
