@@ -36,9 +36,9 @@ NO_LANGUAGE = "und"
 STOPS = ".,;:!?\n\x0b\x0c\r"
 SPACES = " \t"
 #: Characters worked on at a time, runs counted before they are sent on, and text bytes for a hash partition.
-CHUNK, HELD, PARTITION_BYTES = 1 << 20, 1 << 21, 1 << 30
+CHUNK, HELD, PARTITION_BYTES = 1 << 20, 1 << 21, 1 << 29
 #: Capacity of a summary, as a multiple of mass divided by threshold; and summaries for each task that merges them.
-ROOM, SUMMARIES = 4, 8
+ROOM, SUMMARIES = 16, 8
 BITMAP_BITS = 27
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)

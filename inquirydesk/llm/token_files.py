@@ -16,17 +16,20 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 END_OF_TEXT = 0
 ROW_GROUP_BYTES, PAGE_BYTES, PAGE_ROWS = 32 << 20, 256 << 10, 2000
-#: Words whose ids a worker remembers, and texts encoded at a time.
-CACHED_WORDS, TEXTS = 500_000, 500
+#: Bytes of text encoded at a time, and words a worker remembers.
+TEXT_BYTES, KNOWN_WORDS = 8 << 20, 500_000
 STOPS = ".,;:!?"
 #: How byte-level vocabularies write a space and a line end.
 BLANK_BYTES = "\u0120\u010a"
+#: Marks, white space after white space (but for one empty line) or at the end, and white space other than spaces and line ends.
+UNSPLIT = (r"<\||  | \n|\n |\n\n\n|[ \n]$|[\t\x0b\x0c\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
 
 LAYOUT = {
     "compression": "zstd",
@@ -39,12 +42,29 @@ LAYOUT = {
 }
 
 
+def _joined(ids: np.ndarray, start: np.ndarray, size: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The ``chosen`` pieces of ``ids`` one after the other."""
+    sizes = size[chosen]
+    ends = np.cumsum(sizes)
+    return ids[np.arange(sizes.sum()) + np.repeat(start[chosen] - ends + sizes, sizes)]
+
+
+def _pieces(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Joined ids with the start and size of each part."""
+    size = np.array([len(p) for p in parts], np.int64)
+    return np.concatenate([np.zeros(0, "<u4"), *parts]), np.cumsum(size) - size, size
+
+
+def _together(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.concatenate([a[0], b[0]]), np.concatenate([a[1], len(a[0]) + b[1]]), np.concatenate([a[2], b[2]])
+
+
 class ByteTokenizer:
-    """Token ids of texts, remembering words; for byte-level tokenizers that split texts before white space.
+    """Token ids of many texts at once, remembering words.
 
-    A text is cut before each space and line end, and each such word has the same ids wherever it stands, unless
-    white space follows white space: texts with longer blanks are encoded as a whole, and so are those
-    that may hold the tokenizer's own marks.
+    For byte-level tokenizers that split texts before white space: a word's ids, with the space or line end before it,
+    are the same wherever it stands.  Texts in which white space follows white space, or that may hold the
+    tokenizer's own marks, are encoded as a whole.
     """
 
     def __init__(self, path: str):
@@ -52,59 +72,65 @@ class ByteTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes | None] = {}
+        #: The number of each word met so far, and the ids of all of them.
+        self.known, self.pieces = {}, _pieces([])
         #: Tokens that begin with white space, as only a word's first one does.
         self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.begins[[i for token, i in self.tokenizer.get_vocab().items() if token[0] in BLANK_BYTES]] = True
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn_together(self, stems: list[str], blank: str) -> None:
-        """Remember words that follow ``blank``, encoded as one text and told apart by their first tokens."""
-        for at in range(0, len(stems), 5000):
-            part = stems[at : at + 5000]
-            ids = self._encoded([blank + blank.join(part)])[0]
-            cuts = np.append(4 * np.flatnonzero(self.begins[np.frombuffer(ids, "<u4")]), len(ids)).tolist()
-            names = part if blank == " " else [blank + word for word in part]
-            if len(cuts) == len(part) + 1 and len(" ".join(part).split()) == len(part):
-                self.known.update(zip(names, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
-            else:  # White space of other kinds: such words depend on what follows them.
-                apart = self._encoded([blank + word for word in part])
-                self.known.update((name, None if word.split() != [word] else i) for name, word, i in zip(names, part, apart))
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember words without their leading space; None for those that can't be encoded on their own."""
-        stems = {word: word.rstrip(STOPS) for word in words}
-        # Stops after a letter are split from it.
-        apart = {word: stem for word, stem in stems.items() if stem != word and stem[-1:].isalpha()}
-        single = {apart.get(word, word) for word in words} - self.known.keys()
-        self._learn_together([word for word in single if word[:1] != "\n" and word], " ")
-        self._learn_together([word[1:] for word in single if word[:1] == "\n" and word != "\n"], "\n")
-        stops = {word[len(stem) :] for word, stem in apart.items()}
-        ends = dict(zip(stops, self._encoded(list(stops))))
-        self.known.update(zip(("", "\n"), self._encoded([" ", "\n"])))
-        for word, stem in apart.items():
-            ids = self.known[stem]
-            self.known[word] = None if ids is None else ids + ends[word[len(stem) :]]
-
-    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        find, split = self.known.get, []
-        for text in texts:
-            spaced = text.replace("\n", " \n")
-            whole = "<|" in text or "  " in spaced or "\n \n \n" in spaced or spaced.endswith((" ", "\n \n"))
-            split.append([text] if whole else spaced.split(" "))
-        firsts = self._encoded([words.pop(0) for words in split])
-        found = [list(map(find, words)) for words in split]
-        lacking = {word for words, ids in zip(split, found) if None in ids for word, i in zip(words, ids) if i is None}
-        if lacking:
-            self._learn(lacking)
-        for text, words, first, ids in zip(texts, split, firsts, found):
-            if None in ids:
-                ids = [find(word) if i is None else i for word, i in zip(words, ids)]
-            yield np.frombuffer(self._encoded([text])[0] if None in ids else first + b"".join(ids), "<u4")
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that begin with white space, many as one text, and tell them apart by their first tokens."""
+        for at in range(0, len(words), 5000):
+            part = words[at : at + 5000]
+            ids = self._encoded(["".join(part)])[0]
+            start = np.flatnonzero(self.begins[ids])
+            found = (ids, start, np.diff(start, append=len(ids))) if len(start) == len(part) else _pieces(self._encoded(part))
+            self.known.update(zip(part, range(len(self.known), len(self.known) + len(part))))
+            self.pieces = _together(self.pieces, found)
+
+    def _numbers(self, words: list[str]) -> list[int]:
+        """Which of ``pieces`` each word is, after learning new ones."""
+        new = [word for word in dict.fromkeys(words) if word not in self.known]
+        self._learn([word for word in new if word[0] in " \n"])
+        stops = [word for word in new if word[0] not in " \n"]
+        self.known.update(zip(stops, range(len(self.known), len(self.known) + len(stops))))
+        self.pieces = _together(self.pieces, _pieces(self._encoded(stops)))
+        return [self.known[word] for word in words]
+
+    def _split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts that can be split, and how many each has."""
+        lists = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+        coded, first = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()[:-1].astype(np.int64)
+        words = [word if word[:1] == "\n" else " " + word for word in coded.dictionary.to_pylist()]
+        # Stops after a letter are split from it, so a word with stops is two pieces.
+        stems = {i: len(stem) for i, word in enumerate(words) if word[-1] in STOPS and (stem := word.rstrip(STOPS))[-1:].isalpha()}
+        both = np.full((len(words), 2), -1)
+        both[list(stems), 1] = self._numbers([words[i][n:] for i, n in stems.items()])
+        for i, n in stems.items():
+            words[i] = words[i][:n]
+        both[:, 0] = self._numbers(words)
+        size = np.where(both >= 0, self.pieces[2][both], 0).sum(1)
+        known = _joined(*self.pieces, both[both >= 0]), np.cumsum(size) - size, size
+        # A text's first word has no space before it.
+        ids, start, size = _together(known, _pieces(self._encoded(lists.flatten().take(pa.array(first)).to_pylist())))
+        chosen = coded.indices.to_numpy().astype(np.int64)
+        chosen[first] = len(words) + np.arange(len(first))
+        return _joined(ids, start, size, chosen), np.add.reduceat(size[chosen], first)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and how many each has."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.pieces = {}, _pieces([])
+        whole = pc.match_substring_regex(texts, UNSPLIT).to_numpy(zero_copy_only=False)
+        found = _pieces(self._encoded(texts.filter(pa.array(whole)).to_pylist()))
+        if not whole.all():
+            ids, size = self._split(texts.filter(pa.array(~whole)))
+            found = _together(found, (ids, np.cumsum(size) - size, size))
+        order = np.argsort(np.concatenate([np.flatnonzero(whole), np.flatnonzero(~whole)]))
+        return _joined(*found, order), found[2][order]
 
 
 @lru_cache(1)
@@ -113,6 +139,16 @@ def _tokenizer(path: str) -> ByteTokenizer:
     return ByteTokenizer(path)
 
 
+def _portions(texts: pa.Array) -> Iterator[slice]:
+    """Runs of texts of about ``TEXT_BYTES`` together."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(ends, TEXT_BYTES + (ends[at - 1] if at else 0))))
+        yield slice(at, to)
+        at = to
+
+
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str) -> None:
     """Encode ``documents`` and write their ids to ``path``, which must not exist yet.
 
@@ -122,15 +158,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str) -> N
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, before = _tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
-        end = np.array([END_OF_TEXT], "<u4")
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS):
-                rows = batch.slice(at, TEXTS)
-                ids = [np.append(i, end) for i in encode(rows.column("text").to_pylist())]
-                sizes = np.array([len(i) for i in ids], np.int64)
+            for portion in _portions(batch.column("text")):
+                rows = batch.slice(portion.start, portion.stop - portion.start)
+                ids, sizes = encode(rows.column("text"))
+                ids, sizes = np.insert(ids, np.cumsum(sizes), END_OF_TEXT), sizes + 1
                 ends = np.cumsum(sizes)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(np.concatenate(ids).view(np.int32)))
-                columns = [rows.column("doc_id"), pa.array(np.full(len(ids), part, np.int32)), pa.array(before + ends - sizes), pa.array(sizes), lists]
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids.view(np.int32)))
+                columns = [rows.column("doc_id"), pa.array(np.full(len(sizes), part, np.int32)), pa.array(before + ends - sizes), pa.array(sizes), lists]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "file_no", "tokens_before", "n_tokens", "token_ids"])
                 before += int(ends[-1])
 

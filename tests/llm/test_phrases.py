@@ -73,4 +73,4 @@ def test_summary_keeps_every_frequent_key():
         summary.merge(*np.unique(part, return_counts=True))
     kept = set(summary.survivors().tolist())
     assert set(range(50)) <= kept and not kept & set(range(50, 90))
-    assert summary.taken <= 50 and len(summary.keys) <= summary.capacity < 3000
+    assert summary.taken <= 50 and len(summary.keys) <= summary.capacity < 11_000

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -32,8 +33,9 @@ def test_words_encode_as_whole_texts_do(tokenizer_path):
     plain = Tokenizer.from_file(tokenizer_path).encode_batch_fast(texts, add_special_tokens=False)
     encode = token_files.ByteTokenizer(tokenizer_path)
     for at in range(0, len(texts), 700):
-        for text, ids, whole in zip(texts[at:], encode(texts[at : at + 700]), plain[at:]):
-            assert ids.tolist() == whole.ids, repr(text)
+        ids, sizes = encode(pa.array(texts[at : at + 700]))
+        for text, found, whole in zip(texts[at:], np.split(ids, np.cumsum(sizes)), plain[at : at + 700]):
+            assert found.tolist() == whole.ids, repr(text)
 
 
 def test_round_trip(spark, tmp_path, tokenizer_path):
