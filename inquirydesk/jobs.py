@@ -23,12 +23,18 @@ from .operators import insights as I
 from .operators import roster as RO
 from .operators import territory as T
 from .operators.folders import attach_folder, folder_tree
+from .operators.request_runs import request_runs
+from .plans import switches
 from .plans import weekly as W
 from .plans.classify import Switches, cheap_tiers, classify, one_body_per_id
 from .plans.publish import publish, publish_steps
+from .plans.rule_change import republish_changed
 from .plans.run import WeeklyRun, only_week
+from .rules import UNMAPPED
+from .schemas import EXPORT_PAGES_DDL
 from .session import new_run_dir, prepare_session
 from .sinks.warehouse import Warehouse
+from .sources.page_merge import merge_pages
 from .sources.tables import Mailbox, load_mailbox
 
 WEEK_END = dt.date(2024, 1, 14)
@@ -545,6 +551,27 @@ def incremental_late_mail_refresh(spark, base_dir, checkpoint=LATE_CHECKPOINT, n
     return refresh_late_mail(mb, root, now, run_timestamp, initial_checkpoint=checkpoint)
 
 
+# Changes to the mailbox and its rules --------------------------------------------------------------
+
+def merge_export_pages(spark, base_dir, target=None):
+    """Merge a second delivery's raw pages into the mailbox; what became of each record."""
+    mb = _mailbox(spark, base_dir)
+    pages = spark.read.schema(EXPORT_PAGES_DDL).parquet(f"{base_dir}/export_pages.parquet")
+    return merge_pages(pages, mb.messages, target or new_run_dir(spark, "merged_mailbox"))
+
+
+def apply_rule_change(spark, base_dir, new_domains=None, run_timestamp=RUN_TIMESTAMP, warehouse=None):
+    """Classify again what changed domain rules decide differently, and republish the weeks concerned.
+
+    ``new_domains`` replaces all domain rules; by default senders of 'acorn' domains move to 'Tandem'.
+    """
+    mb = _mailbox(spark, base_dir)
+    if new_domains is None:
+        last = mb.broker_domains.agg((F.coalesce(F.max("priority"), F.lit(0)) + 1).alias("priority"))
+        new_domains = mb.broker_domains.unionByName(last.select("priority", F.lit("Tandem").alias("bucket"), F.lit("acorn").alias("domain")))
+    return republish_changed(mb, new_domains, run_timestamp, warehouse or Warehouse(spark, new_run_dir(spark, "rule_change")))
+
+
 # Whole-mailbox reports ---------------------------------------------------------------------------
 
 def _all_weeks(spark, base_dir) -> WeeklyRun:
@@ -568,6 +595,18 @@ def weekly_bucket_trend(spark, base_dir):
     return I.weekly_bucket_trend(run.mb, run.facts, run.classified)
 
 
+def contested_territories(spark, base_dir, days=30):
+    """Who asked first for each territory, and whether others did soon after."""
+    requests = _all_weeks(spark, base_dir).after_messages.where((F.col("brand_name") != UNMAPPED) & (F.col("territory_key") != ""))
+    return request_runs(requests, days)
+
+
+def switch_impact(spark, base_dir):
+    """Inquiries of every week and brand if replies were counted or forwards weren't."""
+    run = _all_weeks(spark, base_dir)
+    return switches.switch_impact(run.mb, run.classified)
+
+
 def territory_demand(spark, base_dir):
     return I.territory_demand(_all_weeks(spark, base_dir).facts)
 

@@ -91,12 +91,12 @@ DETAIL_COLS = ["week_end", "id", "internet_id", "day", "day_utc", "received_utc"
                "territory_key", "subject", "from_email", "folder_name", "folder_path", "tier"]
 
 
-def detail_rows(classified: DataFrame) -> DataFrame:
-    """Counted (not skipped) messages with the detail fields."""
+def detail_rows(classified: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Counted (not skipped) messages with the detail fields, and the columns ``more``."""
     return classified.where(F.col("skipped_reason") == F.lit("")).select(
         *[F.col("subject_s").alias("subject") if c == "subject"
           else F.col("from_name").alias("broker_name") if c == "broker_name"
-          else F.col(c) for c in DETAIL_COLS])
+          else F.col(c) for c in [*DETAIL_COLS, *more]])
 
 
 def _keep_min(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -108,16 +108,16 @@ def _keep_min(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
-def dedup_messages(details: DataFrame) -> DataFrame:
+def dedup_messages(details: DataFrame, per: tuple[str, ...] = ("week_end",)) -> DataFrame:
     """One row per (week, internet id): earliest day, then folder order, then instant, then id.
-    Missing internet ids form one group ''."""
-    return _keep_min(details, ["week_end", "internet_id"], ["day", "folder_pos", "received_utc", "id"])
+    Missing internet ids form one group ''.  ``per`` names the columns that keep rows apart."""
+    return _keep_min(details, [*per, "internet_id"], ["day", "folder_pos", "received_utc", "id"])
 
 
-def dedup_inquiries(after_messages: DataFrame) -> DataFrame:
+def dedup_inquiries(after_messages: DataFrame, per: tuple[str, ...] = ("week_end",)) -> DataFrame:
     """Keyed rows: one per (week, brand, bucket, label, territory key), smallest internet id."""
     keyed = after_messages.where(F.col("territory_key") != F.lit(""))
-    return _keep_min(keyed, ["week_end", "brand_name", "bucket", "broker_brand", "territory_key"],
+    return _keep_min(keyed, [*per, "brand_name", "bucket", "broker_brand", "territory_key"],
                      ["internet_id", "day", "folder_pos", "received_utc", "id"])
 
 
@@ -127,10 +127,10 @@ def keep_unkeyed(after_messages: DataFrame, keyed_kept: DataFrame) -> DataFrame:
     return keyed_kept.withColumn("keyed", F.lit(True)).unionByName(unkeyed)
 
 
-def fact_rows(details: DataFrame) -> DataFrame:
+def fact_rows(details: DataFrame, per: tuple[str, ...] = ("week_end",)) -> DataFrame:
     """The deduplicated rows of each week (before numbering)."""
-    after = dedup_messages(details)
-    return keep_unkeyed(after, dedup_inquiries(after))
+    after = dedup_messages(details, per)
+    return keep_unkeyed(after, dedup_inquiries(after, per))
 
 
 def report_order():

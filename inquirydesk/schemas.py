@@ -31,6 +31,8 @@ INPUT_DDL = {
     "agency_keywords": "priority INT, bucket STRING, terms ARRAY<STRING>",
 }
 
+EXPORT_PAGES_DDL = "page_no BIGINT, exported_at TIMESTAMP, page STRING"
+
 FACT_DDL = (
     "brand_name STRING, broker_brand STRING, broker_name STRING, territory STRING, "
     "received_utc TIMESTAMP, seq BIGINT, subject STRING, "

@@ -52,6 +52,12 @@ class Mailbox:
         other._rules = self._rules
         return other
 
+    def with_domains(self, broker_domains: DataFrame) -> "Mailbox":
+        """The same mailbox under other domain rules."""
+        other = self.with_messages(self.messages)
+        other.broker_domains, other._rules = broker_domains, None
+        return other
+
 
 def load_mailbox(spark: SparkSession, base_dir: str) -> Mailbox:
     """Load every table of an export folder holding ``<name>.parquet`` files."""
