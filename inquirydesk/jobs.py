@@ -22,6 +22,7 @@ from .operators import envelope as E
 from .operators import insights as I
 from .operators import roster as RO
 from .operators import territory as T
+from .operators.erasure import erase_people
 from .operators.folders import attach_folder, folder_tree
 from .operators.request_runs import request_runs
 from .plans import switches
@@ -31,7 +32,7 @@ from .plans.publish import publish, publish_steps
 from .plans.rule_change import republish_changed
 from .plans.run import WeeklyRun, only_week
 from .rules import UNMAPPED
-from .schemas import EXPORT_PAGES_DDL
+from .schemas import ATTACHMENTS_DDL, CALL_NOTES_DDL, EXPORT_PAGES_DDL
 from .session import new_run_dir, prepare_session
 from .sinks.warehouse import Warehouse
 from .sources.page_merge import merge_pages
@@ -560,6 +561,18 @@ def merge_export_pages(spark, base_dir, target=None):
     return merge_pages(pages, mb.messages, target or new_run_dir(spark, "merged_mailbox"))
 
 
+def erase_person(spark, base_dir, addresses=None, target=None):
+    """Erase people from the mailbox and rosters; by default the first broker of each brand's roster."""
+    mb = _mailbox(spark, base_dir)
+    if addresses is None:
+        firsts = mb.roster.groupBy("brand").agg(F.min(F.struct("row_no", "email"))["email"].alias("email"))
+        addresses = [r.email for r in firsts.collect()]
+    tables = {"messages": mb.messages, "bodies": mb.bodies, "roster": mb.roster}
+    for name, ddl in (("attachments", ATTACHMENTS_DDL), ("call_notes", CALL_NOTES_DDL)):
+        tables[name] = spark.read.schema(ddl).parquet(f"{base_dir}/{name}.parquet")
+    return erase_people(tables, addresses, target or new_run_dir(spark, "erased"))
+
+
 def apply_rule_change(spark, base_dir, new_domains=None, run_timestamp=RUN_TIMESTAMP, warehouse=None):
     """Classify again what changed domain rules decide differently, and republish the weeks concerned.
 

@@ -32,6 +32,8 @@ INPUT_DDL = {
 }
 
 EXPORT_PAGES_DDL = "page_no BIGINT, exported_at TIMESTAMP, page STRING"
+ATTACHMENTS_DDL = "id STRING, file_name STRING, text STRING"
+CALL_NOTES_DDL = "note_id STRING, conversationId STRING, written_at TIMESTAMP, text STRING"
 
 FACT_DDL = (
     "brand_name STRING, broker_brand STRING, broker_name STRING, territory STRING, "
