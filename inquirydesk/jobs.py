@@ -31,6 +31,7 @@ from .plans.classify import Switches, cheap_tiers, classify, one_body_per_id
 from .plans.publish import publish, publish_steps
 from .plans.rule_change import republish_changed
 from .plans.run import WeeklyRun, only_week
+from .plans.workbook import workbook_lines, write_workbook
 from .rules import UNMAPPED
 from .schemas import ATTACHMENTS_DDL, CALL_NOTES_DDL, EXPORT_PAGES_DDL
 from .session import new_run_dir, prepare_session
@@ -552,6 +553,14 @@ def incremental_late_mail_refresh(spark, base_dir, checkpoint=LATE_CHECKPOINT, n
     return refresh_late_mail(mb, root, now, run_timestamp, initial_checkpoint=checkpoint)
 
 
+def weekly_workbook(spark, base_dir, week_end=WEEK_END, show_subject=True, folder=None):
+    """The week's workbook, written as a file for each sheet and returned as lines."""
+    run = _run(spark, base_dir, week_end)
+    lines = workbook_lines(run, week_end, show_subject).checkpoint()
+    write_workbook(lines, week_end, folder or new_run_dir(spark, "workbook"))
+    return lines
+
+
 # Changes to the mailbox and its rules --------------------------------------------------------------
 
 def merge_export_pages(spark, base_dir, target=None):
