@@ -71,7 +71,7 @@ def remove_boilerplate_lines(documents: DataFrame, site: str = "source", min_sit
     kept = F.when(F.col("repeated").isNull(), F.col("document.text")).otherwise(
         F.array_join(F.filter(F.split("document.text", "\n"), lambda _, i: ~F.array_contains("repeated", i)), "\n")
     )
-    result = joined.select("document.*", kept.alias("kept_text"), F.coalesce(F.size("repeated"), F.lit(0)).alias("removed_here"))
+    result = joined.select("document", kept.alias("kept_text"), F.coalesce(F.size("repeated"), F.lit(0)).alias("removed_here"))
     own = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
-    columns = [own[c].alias(c) if c in own else F.col(c) for c in documents.columns if c != "n_lines_removed"]
+    columns = [(own[c] if c in own else F.col(f"document.`{c}`")).alias(c) for c in documents.columns if c != "n_lines_removed"]
     return result.select(*columns, F.greatest("removed_here", F.lit(0)).alias("n_lines_removed"))

@@ -81,5 +81,6 @@ def _search(passages: list[tuple[int, str]], edit_share: float):
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` less those that hold a benchmark passage; all columns are kept."""
-    leaks = contaminated(documents, benchmark).select("doc_id").distinct().withColumnRenamed("doc_id", "leaking_id")
-    return documents.join(leaks, documents["doc_id"].cast("long") == F.col("leaking_id"), "left_anti")
+    leaks = contaminated(documents, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
+    rows = documents.select(F.struct("*").alias("document"))  # so that no column's name can clash
+    return rows.join(leaks, F.col("document.doc_id").cast("long") == F.col("leaking_id"), "left_anti").select("document.*")

@@ -196,4 +196,5 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFra
 def one_of_each(documents: DataFrame) -> DataFrame:
     """``documents`` with only the smallest id of each class of near duplicates; all columns stay."""
     copies = near_duplicate_classes(documents).where("doc_id != class_id").select(F.col("doc_id").alias("copy_id"))
-    return documents.join(copies, F.col("doc_id").cast("long") == F.col("copy_id"), "left_anti")
+    rows = documents.select(F.struct("*").alias("document"))  # so that no column's name can clash
+    return rows.join(copies, F.col("document.doc_id").cast("long") == F.col("copy_id"), "left_anti").select("document.*")

@@ -68,16 +68,23 @@ class QualityModel:
     def probabilities(self, margins: np.ndarray) -> np.ndarray:
         return _logistic(np.column_stack([np.ones(len(margins)), margins]) @ self.calibration)
 
+    def _scored(self, texts: pd.Series, sources: pd.Series, languages: pd.Series) -> np.ndarray:
+        words, page = (self.views[name] for name in VIEWS)
+        margins = [(words.margin(word_terms(t)), page.margin(page_terms(s, g, len(t)))) for t, s, g in zip(texts, sources, languages)]
+        return self.probabilities(np.array(margins).reshape(-1, 2))
+
+    def probability(self) -> Column:
+        """The score of a row of documents, as a column: for filters that keep the row as it is."""
+        def score(texts: pd.Series, sources: pd.Series, languages: pd.Series) -> pd.Series:
+            return pd.Series(self._scored(texts, sources, languages))
+
+        return F.pandas_udf(score, "double")(*_facts())
+
     def scores(self, documents: DataFrame) -> DataFrame:
         """doc_id, quality_score (0 to 1) and fit_for_training for every row; nulls count as empty."""
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            words, page = (self.views[name] for name in VIEWS)
             for batch in batches:
-                margins = [
-                    (words.margin(word_terms(text)), page.margin(page_terms(source, language, len(text))))
-                    for text, source, language in zip(batch["text"], batch["source"], batch["lang"])
-                ]
-                yield pd.DataFrame({"doc_id": np.array(batch["doc_id"].tolist(), object), "quality_score": self.probabilities(np.array(margins).reshape(-1, 2))})
+                yield pd.DataFrame({"doc_id": np.array(batch["doc_id"].tolist(), object), "quality_score": self._scored(batch["text"], batch["source"], batch["lang"])})
 
         kind = dict(documents.dtypes)["doc_id"]
         rows = documents.select(F.col("doc_id").cast("string"), *_facts()).mapInPandas(score, "doc_id string, quality_score double")
@@ -196,6 +203,5 @@ def fitted(documents: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> Qua
 
 
 def without_unfit(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that are fit for training, with all their columns."""
-    unfit = fitted(documents, labels).scores(documents).where("not fit_for_training").select(F.col("doc_id").alias("unfit_id"))
-    return documents.join(unfit.distinct(), F.col("doc_id").eqNullSafe(F.col("unfit_id")), "left_anti")
+    """The rows of ``documents`` that are fit for training, with all their columns; each row is judged on its own."""
+    return documents.where(fitted(documents, labels).probability() >= KEEP_FROM)
