@@ -108,6 +108,12 @@ class Warehouse:
                     f"INSERT OVERWRITE TABLE {table} PARTITION (year = '{last:%Y}', "
                     f"month = '{last:%m}', file_label = '{last.isoformat()}') "
                     f"SELECT {', '.join(data_cols)} FROM {view} WHERE false")
+            extracts.write_header(self.spark, self.week_extract(name, w), OUTPUT_DDL[name])
+
+    def week_extract(self, name: str, week_end) -> str:
+        """Folder of one week's extract."""
+        last = week_bounds(week_end)[1]
+        return os.path.join(self.extract_path(name), f"year={last:%Y}", f"month={last:%m}", f"file_label={last.isoformat()}")
 
     def load_strict(self, name: str, week_end) -> int:
         """Load one week's extract into its slice, validating every record first."""
@@ -151,13 +157,14 @@ class Warehouse:
         return n
 
     def append_strict(self, name: str, path: str) -> int:
-        """Append every record of a CSV extract to a table, or nothing if any record is bad.
+        """Append every record of a week's CSV extract to a table, or nothing if any record is bad.
 
-        The whole file is parsed with the declared schema in FAILFAST mode and every column of
-        every record is validated before anything is written; an unknown table name fails before
-        reading.  Returns the number of rows appended."""
+        The header must name the table's columns.  The whole extract is parsed with the declared schema in
+        FAILFAST mode and every column of every record is validated before anything is written (``BadExtract``);
+        an unknown table name fails before reading.  Returns the number of rows appended."""
         table = self.table_name(name)
         ddl = OUTPUT_DDL[name]
+        extracts.check_header(self.spark, path, ddl)
         rows = (self.spark.read.schema(ddl).options(**extracts._READ_OPTIONS)
                 .option("mode", "FAILFAST").csv(path))
         fixed = extracts.coalesce_strings(rows, ddl)
