@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 END_OF_TEXT = 0
 ROW_GROUP_BYTES, PAGE_BYTES, PAGE_ROWS = 32 << 20, 256 << 10, 2000
 #: Bytes of text encoded at a time, and words a worker remembers.
-TEXT_BYTES, KNOWN_WORDS = 8 << 20, 500_000
+TEXT_BYTES, KNOWN_WORDS = 8 << 20, 800_000
 STOPS = ".,;:!?"
 #: How byte-level vocabularies write a space and a line end.
 BLANK_BYTES = "\u0120\u010a"
@@ -93,12 +93,13 @@ class ByteTokenizer:
 
     def _numbers(self, words: list[str]) -> list[int]:
         """Which of ``pieces`` each word is, after learning new ones."""
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
+        numbers = list(map(self.known.get, words))
+        new = list(dict.fromkeys(word for word, number in zip(words, numbers) if number is None))
         self._learn([word for word in new if word[0] in " \n"])
         stops = [word for word in new if word[0] not in " \n"]
         self.known.update(zip(stops, range(len(self.known), len(self.known) + len(stops))))
         self.pieces = _together(self.pieces, _pieces(self._encoded(stops)))
-        return [self.known[word] for word in words]
+        return [self.known[word] if number is None else number for word, number in zip(words, numbers)]
 
     def _split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts that can be split, and how many each has."""
