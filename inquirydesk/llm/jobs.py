@@ -23,7 +23,7 @@ from .web_archive import capture_history, read_archives, write_archives
 TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 #: Documents are long: ten thousand rows at once, Spark's default, would take much of a task's memory.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 #: Date of captures that carry none of their own.
 CAPTURED_AT = "2024-01-01 00:00:00"
 

@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .letters import BORDER, CHUNK, codes, mixed
+from .letters import BORDER, codes, mixed
 
+#: Characters of text worked on at a time.
+CHUNK = 1 << 19
 WORDS = 5
 SIMILARITY = 0.8
 REGISTERS, ROWS = 128, 6

@@ -29,7 +29,7 @@ END_OF_TEXT = 2
 #: Tokens gathered before packing, and tokens in a step group.
 GATHERED = 1 << 20
 STEP_TOKENS = 1 << 16
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 WORD_END = "</w>"
 STOPS = ".,;:!?"
 #: Separators that are no white space to the tokenizer, and letters whose lower case depends on the rules.
