@@ -22,15 +22,13 @@ from .web_archive import capture_history, read_archives, write_archives
 
 TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
-#: Documents are long: ten thousand rows at once, Spark's default, would take much of a task's memory.
-BATCH_BYTES = 4 << 20
+#: Documents are long: ten thousand rows at once would take much of a task's memory beside the words a tokenizer knows.
+BATCH_BYTES = 8 << 20
 #: Date of captures that carry none of their own.
 CAPTURED_AT = "2024-01-01 00:00:00"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table; from then on, the session hands texts to Python tasks a few megabytes at a time."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -94,6 +92,7 @@ def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to files, read them back, and list each document's place and checksum."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     path = new_run_dir(spark, "tokens")
     write_token_files(table(spark, folder, "documents"), path, tokenizer_path(name=BYTE_TOKENIZER))
     return with_checksums(read_token_files(spark, path))
