@@ -11,29 +11,31 @@ that is run again gives the same windows.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .word_ids import joined, pieces, portions, together
+
 WINDOWS = (4096, 2048, 1024, 512)
 END_OF_TEXT = 2
 #: Tokens gathered before packing, and tokens in a step group.
 GATHERED = 1 << 20
 STEP_TOKENS = 1 << 16
-CACHED_WORDS = 1_000_000
+#: Words a worker remembers.
+KNOWN_WORDS = 800_000
 WORD_END = "</w>"
 STOPS = ".,;:!?"
-#: Separators that are no white space to the tokenizer, and letters whose lower case depends on the rules.
-UNLIKE = re.compile("[\x1c-\x1f\u0130\u03a3]|<\\|")
+#: Separators that are no white space to the tokenizer, letters whose lower case depends on the rules, and marks.
+UNLIKE = r"[\x1c-\x1f\x{130}\x{3a3}]|<\|"
 
 SCHEMA = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()),
@@ -42,7 +44,7 @@ SCHEMA = pa.schema([
 
 
 class WordTokenizer:
-    """Token ids of texts, remembering words.
+    """Token ids of many texts at once, remembering words.
 
     For tokenizers that lower-case, drop white space, split letters from other characters, and mark
     the last token of each such piece with ``WORD_END``.  New words are encoded many at a time and
@@ -53,54 +55,65 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer = Tokenizer.from_file(path)
+        #: The number of each word met so far, and the ids of all of them.
+        self.known, self.pieces = {}, pieces([])
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
 
     def _encoded(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn_singly(self, words: list[str]) -> None:
-        self.known.update(zip(words, (ids.tobytes() for ids in self._encoded(words))))
-
-    def _learn_stems(self, stems: list[str]) -> None:
-        """Remember words of letters only: together, or one by one if they don't come apart as expected."""
-        for i in range(0, len(stems), 5000):
-            part = stems[i : i + 5000]
+    def _remember(self, words: list[str], found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.pieces = together(self.pieces, found)
+
+    def _numbers(self, words: list[str]) -> list[int]:
+        """Which of ``pieces`` each word is, after learning new ones."""
+        numbers = list(map(self.known.get, words))
+        new = list(dict.fromkeys(word for word, number in zip(words, numbers) if number is None))
+        if not new:
+            return numbers
+        letters = [word for word in new if word.isalpha()]
+        for at in range(0, len(letters), 5000):
+            part = letters[at : at + 5000]
             ids = self._encoded([" ".join(part)])[0]
-            cuts = np.flatnonzero(self.ends[ids]) + 1
-            if len(cuts) != len(part):
-                self._learn_singly(part)
-                continue
-            whole, at = ids.tobytes(), 0
-            for word, cut in zip(part, (4 * cuts).tolist()):
-                self.known[word] = whole[at:cut]
-                at = cut
-
-    def _learn(self, words: set[str]) -> None:
-        stems = {word: word.rstrip(STOPS) for word in words}
-        plain = {stem for stem in stems.values() if stem.isalpha()}
-        self._learn_stems([stem for stem in plain if stem not in self.known])
-        stops = {word[len(stem) :] for word, stem in stems.items() if stem in plain} - {""}
-        self._learn_singly([w for w, stem in stems.items() if stem not in plain] + [stop for stop in stops if stop not in self.known])
-        for word, stem in stems.items():
-            if stem in plain and word != stem:
-                self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
-
-    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        # Not so where str.split() and str.lower() go by other rules than the tokenizer.
-        split = [None if UNLIKE.search(t) else t.lower().split() for t in texts]
-        find = self.known.get
-        found = [None if words is None else list(map(find, words)) for words in split]
-        lacking = [i for i, ids in enumerate(found) if ids is not None and None in ids]
-        if lacking:
-            self._learn({word for i in lacking for word, ids in zip(split[i], found[i]) if ids is None})
-            for i in lacking:
-                found[i] = list(map(find, split[i]))
-        for text, ids in zip(texts, found):
-            yield self._encoded([text])[0] if ids is None else np.frombuffer(b"".join(ids), "<u4")
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            # One by one if they don't come apart as expected.
+            whole = len(ends) == len(part)
+            self._remember(part, (ids, np.append(0, ends[:-1]), np.diff(ends, prepend=0)) if whole else pieces(self._encoded(part)))
+        others = [word for word in new if not word.isalpha()]
+        self._remember(others, pieces(self._encoded(others)))
+        return [self.known[word] if number is None else number for word, number in zip(words, numbers)]
+
+    def _split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts whose words can be encoded by themselves, and how many each text has."""
+        lists = pc.utf8_split_whitespace(texts)
+        coded = lists.flatten().dictionary_encode()
+        words = [word.lower() for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        # Stops after a letter are split from it, so a word with stops is two pieces.
+        stems = {i: len(stem) for i, word in enumerate(words) if word[-1:] in STOPS and (stem := word.rstrip(STOPS)).isalpha()}
+        both = np.full((len(words), 2), -1)
+        both[list(stems), 1] = self._numbers([words[i][n:] for i, n in stems.items()])
+        for i, n in stems.items():
+            words[i] = words[i][:n]
+        both[:, 0] = self._numbers(words)
+        size = np.where(both >= 0, self.pieces[2][both], 0).sum(1)
+        ids, chosen = joined(*self.pieces, both[both >= 0]), coded.indices.to_numpy()
+        before = np.append(0, np.cumsum(size[chosen]))
+        return joined(ids, np.cumsum(size) - size, size, chosen), np.diff(before[lists.offsets.to_numpy() - lists.offsets[0].as_py()])
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and how many each has."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.pieces = {}, pieces([])
+        whole = pc.match_substring_regex(texts, UNLIKE).to_numpy(zero_copy_only=False)
+        found = pieces(self._encoded(texts.filter(pa.array(whole)).to_pylist()))
+        if not whole.all():
+            ids, size = self._split(texts.filter(pa.array(~whole)))
+            found = together(found, (ids, np.cumsum(size) - size, size))
+        order = np.argsort(np.concatenate([np.flatnonzero(whole), np.flatnonzero(~whole)]))
+        return joined(*found, order), found[2][order]
 
 
 @lru_cache(1)
@@ -201,15 +214,16 @@ def pack(documents: DataFrame, tokenizer_path: str) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(out, SCHEMA)], schema=SCHEMA)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500).to_pydict()
-                for doc_id, ids in zip(part["doc_id"], encode(part["text"])):
+            for portion in portions(batch.column("text")):
+                part = batch.slice(portion.start, portion.stop - portion.start)
+                tokens, sizes = encode(part.column("text"))
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), np.split(tokens, np.cumsum(sizes)[:-1])):
                     ids = np.append(ids, np.uint32(END_OF_TEXT))
                     held[number] = (doc_id, ids)
                     packer.add(number, 0, len(ids))
                     number += 1
-                if packer.tokens > GATHERED:
-                    yield rows(packer.full_windows())
+                    if packer.tokens > GATHERED:
+                        yield rows(packer.full_windows())
         yield rows(packer.rest())
 
     columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))

@@ -21,10 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .word_ids import joined, pieces, portions, together
+
 END_OF_TEXT = 0
 ROW_GROUP_BYTES, PAGE_BYTES, PAGE_ROWS = 32 << 20, 256 << 10, 2000
-#: Bytes of text encoded at a time, and words a worker remembers.
-TEXT_BYTES, KNOWN_WORDS = 8 << 20, 800_000
+#: Words a worker remembers.
+KNOWN_WORDS = 800_000
 STOPS = ".,;:!?"
 #: How byte-level vocabularies write a space and a line end.
 BLANK_BYTES = "\u0120\u010a"
@@ -42,23 +44,6 @@ LAYOUT = {
 }
 
 
-def _joined(ids: np.ndarray, start: np.ndarray, size: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The ``chosen`` pieces of ``ids`` one after the other."""
-    sizes = size[chosen]
-    ends = np.cumsum(sizes)
-    return ids[np.arange(sizes.sum()) + np.repeat(start[chosen] - ends + sizes, sizes)]
-
-
-def _pieces(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Joined ids with the start and size of each part."""
-    size = np.array([len(p) for p in parts], np.int64)
-    return np.concatenate([np.zeros(0, "<u4"), *parts]), np.cumsum(size) - size, size
-
-
-def _together(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return np.concatenate([a[0], b[0]]), np.concatenate([a[1], len(a[0]) + b[1]]), np.concatenate([a[2], b[2]])
-
-
 class ByteTokenizer:
     """Token ids of many texts at once, remembering words.
 
@@ -73,7 +58,7 @@ class ByteTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         #: The number of each word met so far, and the ids of all of them.
-        self.known, self.pieces = {}, _pieces([])
+        self.known, self.pieces = {}, pieces([])
         #: Tokens that begin with white space, as only a word's first one does.
         self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.begins[[i for token, i in self.tokenizer.get_vocab().items() if token[0] in BLANK_BYTES]] = True
@@ -87,9 +72,9 @@ class ByteTokenizer:
             part = words[at : at + 5000]
             ids = self._encoded(["".join(part)])[0]
             start = np.flatnonzero(self.begins[ids])
-            found = (ids, start, np.diff(start, append=len(ids))) if len(start) == len(part) else _pieces(self._encoded(part))
+            found = (ids, start, np.diff(start, append=len(ids))) if len(start) == len(part) else pieces(self._encoded(part))
             self.known.update(zip(part, range(len(self.known), len(self.known) + len(part))))
-            self.pieces = _together(self.pieces, found)
+            self.pieces = together(self.pieces, found)
 
     def _numbers(self, words: list[str]) -> list[int]:
         """Which of ``pieces`` each word is, after learning new ones."""
@@ -98,14 +83,14 @@ class ByteTokenizer:
         self._learn([word for word in new if word[0] in " \n"])
         stops = [word for word in new if word[0] not in " \n"]
         self.known.update(zip(stops, range(len(self.known), len(self.known) + len(stops))))
-        self.pieces = _together(self.pieces, _pieces(self._encoded(stops)))
+        self.pieces = together(self.pieces, pieces(self._encoded(stops)))
         return [self.known[word] if number is None else number for word, number in zip(words, numbers)]
 
     def _split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts that can be split, and how many each has."""
         lists = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
         coded, first = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()[:-1].astype(np.int64)
-        words = [word if word[:1] == "\n" else " " + word for word in coded.dictionary.to_pylist()]
+        words = [word if word[:1] == "\n" else " " + word for word in coded.dictionary.to_numpy(zero_copy_only=False)]
         # Stops after a letter are split from it, so a word with stops is two pieces.
         stems = {i: len(stem) for i, word in enumerate(words) if word[-1] in STOPS and (stem := word.rstrip(STOPS))[-1:].isalpha()}
         both = np.full((len(words), 2), -1)
@@ -114,24 +99,24 @@ class ByteTokenizer:
             words[i] = words[i][:n]
         both[:, 0] = self._numbers(words)
         size = np.where(both >= 0, self.pieces[2][both], 0).sum(1)
-        known = _joined(*self.pieces, both[both >= 0]), np.cumsum(size) - size, size
+        known = joined(*self.pieces, both[both >= 0]), np.cumsum(size) - size, size
         # A text's first word has no space before it.
-        ids, start, size = _together(known, _pieces(self._encoded(lists.flatten().take(pa.array(first)).to_pylist())))
+        ids, start, size = together(known, pieces(self._encoded(lists.flatten().take(pa.array(first)).to_pylist())))
         chosen = coded.indices.to_numpy().astype(np.int64)
         chosen[first] = len(words) + np.arange(len(first))
-        return _joined(ids, start, size, chosen), np.add.reduceat(size[chosen], first)
+        return joined(ids, start, size, chosen), np.add.reduceat(size[chosen], first)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and how many each has."""
         if len(self.known) > KNOWN_WORDS:
-            self.known, self.pieces = {}, _pieces([])
+            self.known, self.pieces = {}, pieces([])
         whole = pc.match_substring_regex(texts, UNSPLIT).to_numpy(zero_copy_only=False)
-        found = _pieces(self._encoded(texts.filter(pa.array(whole)).to_pylist()))
+        found = pieces(self._encoded(texts.filter(pa.array(whole)).to_pylist()))
         if not whole.all():
             ids, size = self._split(texts.filter(pa.array(~whole)))
-            found = _together(found, (ids, np.cumsum(size) - size, size))
+            found = together(found, (ids, np.cumsum(size) - size, size))
         order = np.argsort(np.concatenate([np.flatnonzero(whole), np.flatnonzero(~whole)]))
-        return _joined(*found, order), found[2][order]
+        return joined(*found, order), found[2][order]
 
 
 @lru_cache(1)
@@ -140,16 +125,6 @@ def _tokenizer(path: str) -> ByteTokenizer:
     return ByteTokenizer(path)
 
 
-def _portions(texts: pa.Array) -> Iterator[slice]:
-    """Runs of texts of about ``TEXT_BYTES`` together."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(ends, TEXT_BYTES + (ends[at - 1] if at else 0))))
-        yield slice(at, to)
-        at = to
-
-
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str) -> None:
     """Encode ``documents`` and write their ids to ``path``, which must not exist yet.
 
@@ -160,7 +135,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str) -> N
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, before = _tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for portion in _portions(batch.column("text")):
+            for portion in portions(batch.column("text")):
                 rows = batch.slice(portion.start, portion.stop - portion.start)
                 ids, sizes = encode(rows.column("text"))
                 ids, sizes = np.insert(ids, np.cumsum(sizes), END_OF_TEXT), sizes + 1
