@@ -36,6 +36,7 @@ from .rules import UNMAPPED
 from .schemas import ATTACHMENTS_DDL, CALL_NOTES_DDL, EXPORT_PAGES_DDL
 from .session import new_run_dir, prepare_session
 from .sinks.warehouse import Warehouse
+from .sources.mail_store import MailStore
 from .sources.page_merge import merge_pages
 from .sources.tables import Mailbox, load_mailbox
 
@@ -446,6 +447,23 @@ def weekly_report(spark, base_dir, week_end=WEEK_END, run_timestamp=RUN_TIMESTAM
     return only_week(run.summary(), week_end)
 
 
+def stored_week_report(spark, base_dir, week_end=WEEK_END, run_timestamp=RUN_TIMESTAMP, between=LATE_CHECKPOINT):
+    """Keep the mailbox by week and report one week from its own partitions only.
+
+    The export arrives as two deliveries, the records landed before ``between`` and the later ones,
+    so the store also has to replace and move records.  The result equals ``weekly_report``.
+    """
+    mb, weeks = _mailbox(spark, base_dir), W.Weeks.ending(week_end)
+    root = new_run_dir(spark, "mail_store")
+    store = MailStore(spark, root)
+    early = F.col("exported_at") < F.lit(between)
+    store.merge(mb.messages.where(early), mb.bodies)
+    store.merge(mb.messages.where(~early), mb.bodies.limit(0))
+    run = WeeklyRun(store.mailbox(mb, weeks), weeks, run_timestamp)
+    publish(run, Warehouse(spark, root))
+    return only_week(run.summary(), week_end)
+
+
 def last_completed_week_report(spark, base_dir, as_of=None, run_timestamp=RUN_TIMESTAMP, warehouse=None):
     from .functions.periods import last_completed_week_end_py
 

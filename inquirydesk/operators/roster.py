@@ -113,16 +113,31 @@ def explode_candidates(df: DataFrame, cands_col: str = "candidates") -> DataFram
                     name_key(F.col("c.name")).alias("name_key"))
 
 
+#: Tasks over which the candidates with one key are dealt.
+COPIES = 16
+
+
+def _looked_up(cands: DataFrame, entries: DataFrame, keys: list[str]) -> DataFrame:
+    """``cands`` joined with ``entries``, which has one row per ``keys``.
+
+    A sender may hold a large share of all mail.  So each key's candidates are dealt over ``COPIES``
+    tasks, and its one short entry is sent to all of these.
+    """
+    dealt = cands.withColumn("_copy", F.pmod(F.xxhash64("id"), F.lit(COPIES)).cast("int"))
+    copies = entries.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    return dealt.join(copies, [*keys, "_copy"]).drop("_copy")
+
+
 def match_email(cands: DataFrame, emails: DataFrame) -> DataFrame:
     c = cands.withColumn("email_key", F.lower(strip_ws(F.col("email")))).where(
         F.col("email_key") != F.lit(""))
-    return c.join(emails.withColumnRenamed("email", "email_key"), ["brand", "email_key"]).select(
+    return _looked_up(c, emails.withColumnRenamed("email", "email_key"), ["brand", "email_key"]).select(
         "id", "pos", "agency")
 
 
 def match_name(cands: DataFrame, names: DataFrame) -> DataFrame:
     c = cands.where(F.col("name_key") != F.lit(""))
-    return c.join(names, ["brand", "name_key"]).select("id", "pos", "agency", "first_row_no")
+    return _looked_up(c, names, ["brand", "name_key"]).select("id", "pos", "agency", "first_row_no")
 
 
 def _substrings(key: Column, lengths: Column) -> Column:
@@ -158,7 +173,7 @@ def partial_key_matches(cand_keys: DataFrame, names: DataFrame) -> DataFrame:
 def match_partial(cands: DataFrame, names: DataFrame) -> DataFrame:
     c = cands.where(F.col("name_key") != F.lit(""))
     best = partial_key_matches(c, names)
-    return c.join(best, ["brand", "name_key"]).select("id", "pos", "agency", "first_row_no")
+    return _looked_up(c, best, ["brand", "name_key"]).select("id", "pos", "agency", "first_row_no")
 
 
 def resolve(cands: DataFrame, emails: DataFrame, names: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Broker roster sheets exported as CSV, one file per brand in a ``brand=<name>`` folder.
 
 Each file has two banner lines, then a header line whose (possibly padded) names include
-``Broker's Name``, ``Agency`` and ``Email``, then one broker per line.  A sheet is a spreadsheet
-export, so one file is read whole per task (``wholetext``) and split into numbered lines; cells are
-parsed with Spark's CSV parser and picked by the header position of each column.  A brand whose
+``Broker's Name``, ``Agency`` and ``Email``, then one broker per line.  Large sheets are read by
+several tasks: each numbers the lines of its part of the file, and the lines of earlier parts are
+added.  Cells are parsed with Spark's CSV parser and picked by the header position of each column.  A brand whose
 sheet has no ``Agency`` column, or has no file, contributes no rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 HEADER_LINE = 3
 NAME_COLUMN = "Broker's Name"
 AGENCY_COLUMN = "Agency"
@@ -25,11 +27,22 @@ def _cells(line, width: int):
     return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """brand, line_no (from 1 in each file) and line of every sheet."""
+    ensure_checkpoint_dir(spark)
+    text = spark.read.option("lineSep", "\n").text(folder).select(
+        "brand", F.regexp_replace("value", "\r$", "").alias("line"), F.monotonically_increasing_id().alias("at"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part")).checkpoint()
+    parts = text.groupBy("file", "part").agg(F.min("at").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("file", "part", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    return text.join(parts, ["file", "part"]).select(
+        "brand", (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"), "line")
+
+
 def read_roster_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """brand, line_no, broker_name, agency, email exactly as written; empty cells are null."""
-    files = spark.read.text(folder, wholetext=True)
-    lines = files.select("brand", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("i", "line"))
-    lines = lines.select("brand", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+    lines = numbered_lines(spark, folder)
     header = lines.where(F.col("line_no") == HEADER_LINE)
     # Every header is read in full: one row per brand, and no header has more cells than commas + 1.
     width = (header.agg(F.max(F.size(F.split("line", ",")))).head()[0] or 1)
