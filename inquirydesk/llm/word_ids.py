@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text encoded at a time.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 
 
 def joined(ids: np.ndarray, start: np.ndarray, size: np.ndarray, chosen: np.ndarray) -> np.ndarray:
