@@ -16,6 +16,7 @@ TEXTS = ["", None, "north gate", "northgate", "north\u00a0gate", "norths gate",
 
 def test_needed_words():
     assert needed_words(PATTERNS[0]) == ["north", "gateway"]
+    assert needed_words(PATTERNS[1]) == ["bla", "bl.a", "b.la", "b.l.a", "blue"]
     assert [needed_words(p) for p in (PATTERNS[2], PATTERNS[3], PATTERNS[5])] == [[], [], []]
 
 

@@ -12,3 +12,8 @@ def test_blanks_of_bodies(spark):
 def test_labels_in_any_case(spark):
     texts = spark.createDataFrame([("x LOCATION: a",), ("dEsired  Territory : b",), ("Territories requested: c",), ("at territory:\n",), ("no label",)], "t string")
     assert [r[0] for r in texts.select(label_capture(texts.t)).collect()] == ["a", "b", "c", None, None]
+
+
+def test_line_breaks_within_tags(spark):
+    texts = spark.createDataFrame([("a</p<br>>b",), ("a</P <BR /><br>\n>b",), ("a</p<br>b",), ("a<br</p>>b",)], "t string")
+    assert [r[0] for r in texts.select(html_to_text("t")).collect()] == ["a\nb", "a\nb", "a</p\nb", "a b"]
