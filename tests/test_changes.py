@@ -13,6 +13,7 @@ from inquirydesk.operators.request_runs import request_runs
 from inquirydesk.plans import weekly as W
 from inquirydesk.plans.classify import Switches, classify
 from inquirydesk.plans.publish import publish
+from inquirydesk.plans.rule_change import touched_messages
 from inquirydesk.plans.run import WeeklyRun
 from inquirydesk.plans.switches import switch_impact
 from inquirydesk.sinks.warehouse import Warehouse
@@ -99,3 +100,10 @@ def test_unchanged_rules_change_nothing(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     assert republish_changed(mb, mb.broker_domains.orderBy(F.desc("priority")), RUN_AT, warehouse).count() == 0
     assert warehouse.slice_counts().count() == 0
+
+
+def test_bodies_are_converted_once_however_many_rules_there_are(spark):
+    mb = golden_mailbox(spark)
+    new = mb.with_domains(mb.broker_domains.unionByName(spark.createDataFrame([(3, "SouthCo", "indie.example")], mb.broker_domains.schema)))
+    plan = touched_messages(mb, new)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("<(script|style)") == 1
