@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from inquirydesk.operators.envelope import unique_messages
 from inquirydesk.plans import weekly
 from inquirydesk.plans.classify import classify
 from inquirydesk.plans.run import WeeklyRun
@@ -32,3 +33,11 @@ def test_late_mail_classifies_nothing_again(spark, tmp_path, monkeypatch):
     assert sorted(map(str, summary.collect())) == sorted(map(str, whole.summary().select(*summary.columns).collect()))
     decided = lambda df, bucket: sorted((r.id, r.brand_name, r[bucket], r.skipped_reason, r.week_end) for r in df.collect())
     assert decided(feed.audit.read(), "chosen_broker") == decided(whole.classified, "bucket")
+
+
+def test_classified_records_hold_no_nested_columns(spark):
+    """They are written and read several times, so they keep only what later steps read."""
+    mb = golden_mailbox(spark)
+    kinds = dict(classify(mb, unique_messages(mb.messages)).dtypes)
+    assert {"to_email", "cc_email", "bcc_email", "conversationId"} <= kinds.keys()
+    assert not [name for name, kind in kinds.items() if kind.startswith(("array", "struct"))]
