@@ -33,6 +33,8 @@ def test_late_mail_classifies_nothing_again(spark, tmp_path, monkeypatch):
     assert sorted(map(str, summary.collect())) == sorted(map(str, whole.summary().select(*summary.columns).collect()))
     decided = lambda df, bucket: sorted((r.id, r.brand_name, r[bucket], r.skipped_reason, r.week_end) for r in df.collect())
     assert decided(feed.audit.read(), "chosen_broker") == decided(whole.classified, "bucket")
+    # Landed records are read again with every later batch, so they hold nothing that these don't need.
+    assert not {"preview", "subject_norm", "to_email", "conversationId"} & set(spark.read.parquet(feed.landed).columns)
 
 
 def test_classified_records_hold_no_nested_columns(spark):
