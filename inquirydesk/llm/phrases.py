@@ -40,6 +40,8 @@ CHUNK, HELD, PARTITION_BYTES = 1 << 20, 1 << 21, 1 << 29
 #: Capacity of a summary, as a multiple of mass divided by threshold; and summaries for each task that merges them.
 ROOM, SUMMARIES = 16, 8
 BITMAP_BITS = 27
+#: Tasks for each core that count exactly: a task sends a row for every frequent phrase it has met, and most meet nearly all.
+COUNTING_TASKS = 2
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _BITS_OF_BITMAP_ROW = 32768  # fixed by Spark's bitmap functions
@@ -255,6 +257,10 @@ def _survivors(runs: DataFrame, partitions: int, least: int, capacity: int) -> D
     return runs.repartition(partitions // SUMMARIES, "part").sortWithinPartitions("part").mapInArrow(merged, "hash long, n long")
 
 
+def _in_few_tasks(texts: DataFrame) -> DataFrame:
+    return texts.coalesce(COUNTING_TASKS * texts.sparkSession.sparkContext.defaultParallelism)
+
+
 def _exact_counts(texts: DataFrame, frequent_words, frequent_pairs, frequent_longer) -> DataFrame:
     """``lang``, ``phrase``, ``length`` and ``n`` of frequent words and runs; length 0 counts all words."""
     kinds = {"lang": pa.string(), "phrase": pa.string(), "length": pa.int32(), "n": pa.int64()}
@@ -289,7 +295,7 @@ def _exact_counts(texts: DataFrame, frequent_words, frequent_pairs, frequent_lon
         if counts:
             yield rows()
 
-    found = texts.mapInArrow(counted, "lang string, phrase string, length int, n long")
+    found = _in_few_tasks(texts).mapInArrow(counted, "lang string, phrase string, length int, n long")
     return found.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
 
 

@@ -74,3 +74,9 @@ def test_summary_keeps_every_frequent_key():
     kept = set(summary.survivors().tolist())
     assert set(range(50)) <= kept and not kept & set(range(50, 90))
     assert summary.taken <= 50 and len(summary.keys) <= summary.capacity < 11_000
+
+
+def test_many_small_files_are_counted_in_few_tasks(spark):
+    """Each task sends nearly all frequent phrases, so their number mustn't grow with that of the input's parts."""
+    texts = spark.range(200, numPartitions=200).selectExpr("'en' lang", "'a b' text")
+    assert phrases._in_few_tasks(texts).rdd.getNumPartitions() <= phrases.COUNTING_TASKS * spark.sparkContext.defaultParallelism
